@@ -10,7 +10,8 @@ a AS (
          WHEN lag_7 <= 50 THEN -6.125 ELSE 18.375 END AS a_lag7
   FROM ts
 )
-SELECT category, order_date, feature, feature_value, attribution, 33.5 AS base_value FROM (
+SELECT category, order_date, feature, feature_value, CAST(attribution AS DOUBLE) AS attribution,
+       CAST(33.5 AS DOUBLE) AS base_value FROM (
   SELECT category, order_date, 'category_code' AS feature, CAST(category_code AS DOUBLE) AS feature_value, 0.0 AS attribution FROM a
   UNION ALL SELECT category, order_date, 'day_of_week', CAST(day_of_week AS DOUBLE), 0.0 FROM a
   UNION ALL SELECT category, order_date, 'is_weekend', CAST(is_weekend AS DOUBLE), 0.0 FROM a
