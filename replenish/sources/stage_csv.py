@@ -1,7 +1,7 @@
-"""Headed CSV stage files that round-trip exactly.
+r"""Headed CSV stage files that round-trip exactly.
 
 Leading and trailing spaces, tabs, quotes, commas and accents survive; NULL is
-written as an empty field and an empty string as ``""``, so the two stay apart.
+written as ``\N`` and an empty string as ``""``, so the two stay apart.
 Doubles are written in their shortest exact form and read back bit for bit.
 """
 
@@ -14,7 +14,7 @@ _OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
+    "nullValue": "\\N",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
