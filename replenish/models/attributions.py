@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from replenish.config import MODEL_INPUTS
 from replenish.models.trees import _collect_nodes
 
 
@@ -161,12 +162,17 @@ def tree_attributions(rows: DataFrame, nodes: DataFrame, features: tuple[str, ..
     return selected.mapInPandas(attribute, out_schema)
 
 
-def feature_importance(attributions: DataFrame) -> DataFrame:
-    """Mean absolute attribution per input; rank 1 = largest, ties by feature name."""
+def feature_importance(attributions: DataFrame, features: tuple[str, ...] = MODEL_INPUTS) -> DataFrame:
+    """Mean absolute attribution per input; rank 1 = largest, ties by feature name.
+
+    Every input gets a row; with no attributed rows its mean is NULL and ranks last.
+    """
     from pyspark.sql import Window
 
-    m = attributions.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
-    order = [F.col("mean_abs_attribution").desc(), F.col("feature")]
+    names = attributions.sparkSession.createDataFrame([(f,) for f in features], "feature string")
+    means = attributions.groupBy("feature").agg(F.avg(F.abs("attribution")).alias("mean_abs_attribution"))
+    m = F.broadcast(names).join(means, "feature", "left")
+    order = [F.col("mean_abs_attribution").desc_nulls_last(), F.col("feature")]
     return m.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "feature", "mean_abs_attribution",

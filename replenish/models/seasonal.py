@@ -101,8 +101,14 @@ def fit_series(days: np.ndarray, y: np.ndarray, iterations: int = 200) -> dict:
     d_slice = slice(2, 2 + len(cps))
     ridge = np.full(p, 1.0 / SEASONALITY_PRIOR_SD ** 2)
     ridge[:2] = 1.0 / TREND_PRIOR_SD ** 2
-    xtx, xty = X.T @ X, X.T @ ys
     theta = np.zeros(p)
+    if np.ptp(ys) == 0.0:
+        # A constant series is fitted exactly by its level alone; with the noise at its
+        # floor the priors would otherwise trade the intercept for low-frequency terms
+        # that extrapolate badly outside the training span.
+        theta[0] = ys[0]
+        return _pack(theta, cps, start, t_scale, y_scale, NOISE_FLOOR)
+    xtx, xty = X.T @ X, X.T @ ys
     sigma2 = max(float(np.var(ys)), NOISE_FLOOR ** 2) if n > 1 else 1.0
     for _ in range(iterations):
         prec = ridge.copy()
@@ -114,6 +120,10 @@ def fit_series(days: np.ndarray, y: np.ndarray, iterations: int = 200) -> dict:
         theta = new
         if done:
             break
+    return _pack(theta, cps, start, t_scale, y_scale, math.sqrt(sigma2))
+
+
+def _pack(theta, cps, start, t_scale, y_scale, sigma) -> dict:
     nd = len(cps)
     return {
         "start_day": float(start), "t_scale": float(t_scale), "y_scale": y_scale,
@@ -122,7 +132,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, iterations: int = 200) -> dict:
         "deltas": [float(v) for v in theta[2:2 + nd]],
         "yearly": [float(v) for v in theta[2 + nd:2 + nd + 2 * YEARLY_ORDER]],
         "weekly": [float(v) for v in theta[2 + nd + 2 * YEARLY_ORDER:]],
-        "sigma": math.sqrt(sigma2) * y_scale,
+        "sigma": sigma * y_scale,
     }
 
 

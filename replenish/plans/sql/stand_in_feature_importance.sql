@@ -13,10 +13,10 @@ a AS (
 m AS (
   SELECT 'rolling_mean_30' AS feature, AVG(abs(a_rm30)) AS v FROM a
   UNION ALL SELECT 'lag_7', AVG(abs(a_lag7)) FROM a
-  UNION ALL SELECT f, 0.0 FROM (VALUES ('category_code'), ('day_of_week'), ('is_weekend'), ('month'),
+  UNION ALL SELECT f, (SELECT AVG(0.0) FROM a) FROM (VALUES ('category_code'), ('day_of_week'), ('is_weekend'), ('month'),
       ('week_of_year'), ('lag_1'), ('lag_14'), ('rolling_mean_7'), ('avg_discount_rate'),
       ('late_delivery_risk')) t(f)
 )
-SELECT CAST(row_number() OVER (ORDER BY v DESC, feature) AS INTEGER) AS rank, feature,
+SELECT CAST(row_number() OVER (ORDER BY v DESC NULLS LAST, feature) AS INTEGER) AS rank, feature,
        CAST(v AS DOUBLE) AS mean_abs_attribution
 FROM m
