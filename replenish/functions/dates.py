@@ -29,7 +29,13 @@ def layout_regex(layout: str) -> tuple[str, list[str]]:
     Letters group into the fields above; every other character must appear literally.
     The regex has one capture group per field and matches the whole text only.
     """
+    regex, fields, _ = _compile_layout(layout)
+    return regex, fields
+
+
+def _compile_layout(layout: str) -> tuple[str, list[str], bool]:
     pattern, fields = [], []
+    separated, previous_was_field = True, False
     for run in re.finditer(r"([A-Za-z])\1*|[^A-Za-z]+", layout):
         token = run.group(0)
         if token[0].isalpha():
@@ -38,15 +44,19 @@ def layout_regex(layout: str) -> tuple[str, list[str]]:
             name, digits = _FIELDS[token]
             if name in fields:
                 raise ValueError(f"field {name} appears twice in {layout!r}")
+            if previous_was_field:
+                separated = False
             fields.append(name)
             pattern.append(f"({digits})")
+            previous_was_field = True
         else:
             pattern.append(re.escape(token))
+            previous_was_field = False
     missing = {"year", "month", "day"} - set(fields)
     if missing:
         raise ValueError(f"layout {layout!r} lacks {sorted(missing)}")
     # \z, not $: a trailing newline must not match.
-    return "^" + "".join(pattern) + r"\z", fields
+    return "^" + "".join(pattern) + r"\z", fields, separated
 
 
 def parse_timestamp_ntz(text: Column | str, layout: str = ORDER_TS_LAYOUT) -> Column:
@@ -54,13 +64,20 @@ def parse_timestamp_ntz(text: Column | str, layout: str = ORDER_TS_LAYOUT) -> Co
 
     The text must match the layout with nothing before or after it and name a real
     date and time (no February 30, no hour 24). No time zone is involved, so the
-    session time zone cannot shift the result.
+    session time zone cannot shift the result. When literal separators stand
+    between all fields, the anchored match is followed by one split on
+    non-digits instead of one extraction per field.
     """
     col = F.col(text) if isinstance(text, str) else text
-    regex, fields = layout_regex(layout)
-    parts = {
-        name: F.regexp_extract(col, regex, i + 1).cast("int") for i, name in enumerate(fields)
-    }
+    regex, fields, separated = _compile_layout(layout)
+    if separated:
+        pieces = F.split(col, "[^0-9]+")
+        offset = 1 if re.match(r"[^A-Za-z]", layout) and not re.match(r"[0-9]", layout) else 0
+        parts = {name: F.get(pieces, i + offset).try_cast("int") for i, name in enumerate(fields)}
+    else:
+        parts = {
+            name: F.regexp_extract(col, regex, i + 1).try_cast("int") for i, name in enumerate(fields)
+        }
     zero = F.lit(0)
     ts = F.try_make_timestamp_ntz(
         parts["year"],

@@ -23,10 +23,13 @@ MISSING_CATEGORY = "missing_category"
 def distinct_order_items(raw: DataFrame) -> DataFrame:
     """One row per order item; copies share every column, so any copy will do.
 
-    Planned as a hash aggregate on the id with a map-side partial step, so a
-    heavily repeated id collapses before the shuffle.
+    Because copies are equal in every column, removing whole-row duplicates keeps
+    exactly one row per id. Whole-row de-duplication plans as a hash aggregate
+    with the columns as keys and a map-side partial step, so a heavily repeated
+    item collapses before the shuffle; keeping "the first row per id" would need
+    a sort-based aggregate over every line instead.
     """
-    return raw.dropDuplicates(["order_item_id"])
+    return raw.distinct()
 
 
 def drop_reason(raw_ts: str = "order_ts", parsed_ts: str = "order_ts_parsed",
@@ -45,11 +48,14 @@ def kept_order_lines(raw: DataFrame, layout: str = ORDER_TS_LAYOUT,
 
     Only the typed columns (plus ``extra`` raw columns) are shuffled by the
     de-duplication, so wide free-text columns of the export never leave the scan.
+    Copies of an order item are equal in every column, so whole-row
+    de-duplication (a hash aggregate, see ``distinct_order_items``) keeps one row
+    per item; the filters run first, on the scan side of the shuffle.
     """
     typed = typed_order_lines(raw, layout, extra)
     return (
-        typed.dropDuplicates(["order_item_id"])
-        .where(F.col("order_ts").isNotNull() & F.col("category").isNotNull())
+        typed.where(F.col("order_ts").isNotNull() & F.col("category").isNotNull())
+        .distinct()
     )
 
 
@@ -57,9 +63,7 @@ def rejected_order_lines(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataF
     """Distinct order items that daily demand drops, with the raw text and the reason."""
     from replenish.functions.dates import parse_timestamp_ntz
 
-    items = raw.select("order_item_id", "order_ts", "category_name").dropDuplicates(
-        ["order_item_id"]
-    )
+    items = raw.select("order_item_id", "order_ts", "category_name").distinct()
     return (
         items.withColumn("order_ts_parsed", parse_timestamp_ntz("order_ts", layout))
         .withColumn("reason", drop_reason())

@@ -41,18 +41,21 @@ def dataset_profile(raw: DataFrame, daily: DataFrame, layout: str = ORDER_TS_LAY
     )
 
 
-def approx_dataset_profile(raw: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One pass, no shuffle of ids: HyperLogLog++ distinct counts merged from map-side sketches.
+def approx_dataset_profile(raw: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One pass, no shuffle of ids: HyperLogLog sketches built per partition and merged.
 
-    ``rsd`` is the target relative standard deviation; 0.005 keeps the estimates
-    well within 2% of the truth.
+    ``lg_k`` = 16 gives 65,536 buckets, a relative standard error near 0.4%, so
+    every estimate stays well within 2% of the truth. NULLs are not counted.
     """
+    def est(c: str):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k)).cast("bigint")
+
     return raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
-        F.approx_count_distinct("order_item_id", rsd).cast("bigint").alias("distinct_order_items"),
-        F.approx_count_distinct("order_id", rsd).cast("bigint").alias("distinct_orders"),
-        F.approx_count_distinct("customer_id", rsd).cast("bigint").alias("distinct_customers"),
-        F.approx_count_distinct("category_name", rsd).cast("bigint").alias("distinct_categories"),
+        est("order_item_id").alias("distinct_order_items"),
+        est("order_id").alias("distinct_orders"),
+        est("customer_id").alias("distinct_customers"),
+        est("category_name").alias("distinct_categories"),
     )
 
 

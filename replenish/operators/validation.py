@@ -17,18 +17,14 @@ REASONS = (
 def quarantine(raw: DataFrame, categories: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
     """One row per (order_item_id, reason) for every rule some row with that id breaks.
 
-    Rows sharing an id are copies, so the export is first reduced to one row per
-    id with its copy count (a hash aggregate with map-side partial counts, so a
-    heavily repeated id collapses before the shuffle); the rules then run on
-    that row. The catalog join is left to the planner, which broadcasts the
+    Rows sharing an id are copies, so grouping by the id and the checked columns
+    reduces the export to one row per id with its copy count (a hash aggregate
+    with map-side partial counts, so a heavily repeated id collapses before the
+    shuffle); the rules then run on that row. The catalog join is left to the planner, which broadcasts the
     catalog when it is small. ``raw_value`` is the offending text, or NULL.
     """
-    per_id = raw.groupBy("order_item_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.any_value("order_ts").alias("order_ts"),
-        F.any_value("category_name").alias("category_name"),
-        F.any_value("category_id").alias("category_id"),
-        F.any_value("quantity").alias("quantity"),
+    per_id = raw.groupBy("order_item_id", "order_ts", "category_name", "category_id", "quantity").agg(
+        F.count(F.lit(1)).alias("copies")
     )
     cat = categories.select("category_id", F.col("category_name").alias("__catalog_name"))
     j = per_id.join(cat, "category_id", "left")
