@@ -130,10 +130,13 @@ def tree_attributions(rows: DataFrame, nodes: DataFrame, features: tuple[str, ..
     """Long form: one row per (row key, input) with the input value, attribution and base value.
 
     Base value plus a row's attributions equals the ensemble's prediction for it.
-    The lookup tables travel to the executors inside the task closure; their size
-    is set by the model (leaves x 2 ** depth x depth), not by the data.
+    The lookup tables reach the executors as a broadcast variable, sent once per
+    executor; their size is set by the model (leaves x 2 ** depth x depth), not
+    by the data.
     """
-    tables = leaf_tables(_collect_nodes(nodes), features)
+    spark = rows.sparkSession
+    tables_value = leaf_tables(_collect_nodes(nodes), features)
+    shared = spark.sparkContext.broadcast(tables_value)
     key_fields = [rows.schema[k] for k in keys]
     out_schema = StructType(key_fields + [
         StructField("feature", StringType(), False),
@@ -142,9 +145,10 @@ def tree_attributions(rows: DataFrame, nodes: DataFrame, features: tuple[str, ..
         StructField("base_value", DoubleType(), False),
     ])
     names = list(features)
-    base = float(tables["base"])
+    base = float(tables_value["base"])
 
     def attribute(batches):
+        tables = shared.value
         for pdf in batches:
             if pdf.empty:
                 continue

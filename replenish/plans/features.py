@@ -43,12 +43,21 @@ def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
+def stored_training_set(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The training set written once for a job that reads it more than once.
+
+    The split cutoff, for one, is a scalar subquery that runs as its own query;
+    reading a stored table keeps it from recomputing the roll-up and features.
+    """
+    return write_training_set(daily_demand(spark, data_dir), run_dir(spark, job))[0]
+
+
 def latest_feature_row_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.latest_feature_row(daily_demand(spark, data_dir))
 
 
 def split_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = features.training_set(daily_demand(spark, data_dir))
+    ts = stored_training_set(spark, data_dir, "split_global")
     return splits.split_global(ts).select("category", "order_date", "quantity", "is_train", "cutoff_date")
 
 
@@ -65,7 +74,7 @@ SAMPLE_COLUMNS = (
 
 
 def sample_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ts = features.training_set(daily_demand(spark, data_dir))
+    ts = stored_training_set(spark, data_dir, "sample_rows")
     return splits.sample_rows(ts).select(*SAMPLE_COLUMNS)
 
 
@@ -73,24 +82,29 @@ def monthly_mean_demand_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.monthly_mean_demand(features.training_set(daily_demand(spark, data_dir)))
 
 
-def _global_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return splits.split_global(features.training_set(daily_demand(spark, data_dir)))
+def _global_split(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return splits.split_global(stored_training_set(spark, data_dir, job))
 
 
 def naive_forecast_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluation.naive_forecast_metrics(_global_split(spark, data_dir))
+    return evaluation.naive_forecast_metrics(_global_split(spark, data_dir, "naive_forecast_metrics"))
 
 
 def worst_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    test = _global_split(spark, data_dir).where(~F.col("is_train"))
+    test = _global_split(spark, data_dir, "worst_predictions").where(~F.col("is_train"))
     return evaluation.worst_predictions(test.withColumn("pred", F.col("rolling_mean_30")))
 
 
 def stand_in_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Held-out stand-in forecasts: lag_7 for the trees, the train mean for the seasonal model."""
-    daily = daily_demand(spark, data_dir)
+    """Held-out stand-in forecasts: lag_7 for the trees, the train mean for the seasonal model.
+
+    Daily demand feeds both sides, so it is written once and read back.
+    """
+    out = run_dir(spark, "stand_in_predictions")
+    daily = write_parquet(daily_demand(spark, data_dir), f"{out}/daily_demand")
+    rows, _ = write_training_set(daily, out)
     tree = (
-        splits.split_global(features.training_set(daily)).where(~F.col("is_train"))
+        splits.split_global(rows).where(~F.col("is_train"))
         .select("category", "order_date", "quantity", F.col("lag_7").alias("tree_pred"))
     )
     per = splits.split_per_series(daily)
