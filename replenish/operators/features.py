@@ -83,6 +83,22 @@ def attach_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
     return df.join(F.broadcast(codes.select("category", "category_code")), "category", "left")
 
 
+def keep_top_categories(daily: DataFrame, top: int = TOP_CATEGORIES) -> DataFrame:
+    """Rows of the ``top`` categories by total quantity (a broadcast semi-join on k names)."""
+    ranked = top_by_quantity(daily, top)
+    return daily.join(F.broadcast(ranked.select("category")), "category", "left_semi")
+
+
+def min_volume_filter(daily: DataFrame, min_quantity: int = MIN_DAILY_QUANTITY) -> DataFrame:
+    """Busy days only: rows with quantity >= ``min_quantity``."""
+    return daily.where(F.col("quantity") >= min_quantity)
+
+
+def drop_incomplete(df: DataFrame, columns=("quantity", *MODEL_INPUTS)) -> DataFrame:
+    """Rows where every listed column is known."""
+    return df.dropna(subset=list(columns))
+
+
 def training_rows(daily: DataFrame, top: int = TOP_CATEGORIES,
                   min_quantity: int = MIN_DAILY_QUANTITY) -> DataFrame:
     """Steps 1-2 of the training set: top categories by total quantity, then busy days only.
@@ -90,11 +106,7 @@ def training_rows(daily: DataFrame, top: int = TOP_CATEGORIES,
     The ranking uses all daily rows; the day filter follows it, so lags and means
     computed afterwards count the remaining rows only.
     """
-    ranked = top_by_quantity(daily, top)
-    return (
-        daily.join(F.broadcast(ranked.select("category")), "category", "left_semi")
-        .where(F.col("quantity") >= min_quantity)
-    )
+    return min_volume_filter(keep_top_categories(daily, top), min_quantity)
 
 
 def training_set_with_codes(daily: DataFrame, top: int = TOP_CATEGORIES,
@@ -107,9 +119,7 @@ def training_set_with_codes(daily: DataFrame, top: int = TOP_CATEGORIES,
     rows = training_rows(daily, top, min_quantity)
     codes = encode_category(rows)
     feats = build_features(rows)
-    coded = attach_codes(feats, codes)
-    required = ["quantity", *MODEL_INPUTS]
-    out = coded.dropna(subset=required)
+    out = drop_incomplete(attach_codes(feats, codes))
     ordered = [
         "category", "order_date", "quantity", "sales", "avg_discount_rate", "late_delivery_risk",
         "category_code", *CALENDAR, "lag_1", "lag_7", "lag_14", "lag_30",

@@ -94,6 +94,15 @@ def approx_top_categories(lines: DataFrame, k: int = TOP_CATEGORIES) -> DataFram
     )
 
 
+def select_series(daily: DataFrame, category: str) -> DataFrame:
+    """One category's daily (order_date, quantity), in date order: the data of a demand chart."""
+    return (
+        daily.where(F.col("category") == F.lit(category))
+        .select("category", "order_date", "quantity")
+        .orderBy("order_date")
+    )
+
+
 def category_series(daily: DataFrame, category: DataFrame) -> DataFrame:
     """Daily (category, order_date, quantity) of the categories in ``category``, by date.
 
