@@ -4,10 +4,12 @@ Increments are the UTC arrival days of the order lines, oldest first. The
 stored table is versioned by increment: version k holds, for every
 (category, order_date) that increment k touched, its running sums and counts
 after merging day k; the table as of day k is the latest version of each key
-up to k. A commit file per increment records it as applied, in order, only
-after its version is written. A restart reads the commit files and carries on
-with the next day, ignoring any version written beyond the last commit, so no
-increment is applied twice and none is lost.
+up to k. Versions are written block by block (a folder per block of
+consecutive days, the day kept as a column), and a commit file naming the
+block's days is written only after the block's versions are. A restart reads
+the commit files and carries on with the day after the last committed one,
+ignoring any version beyond it, so no increment is applied twice and none is
+lost.
 
 A run first stages its backlog: one pass over the lines that arrived after
 the last applied day (a range filter on ``ingest_ts`` that Parquet statistics
@@ -53,28 +55,42 @@ def _hadoop(spark: SparkSession, path: str):
 
 def applied_increments(spark: SparkSession, state_dir: str) -> list[dt.date]:
     """Increments recorded as applied, oldest first."""
+    jvm = spark.sparkContext._jvm
     p, fs = _hadoop(spark, f"{state_dir}/log")
     if not fs.exists(p):
         return []
-    names = [st.getPath().getName() for st in fs.listStatus(p)]
-    return sorted(dt.date.fromisoformat(n[: -len(".done")]) for n in names if n.endswith(".done"))
-
-
-def _record(spark: SparkSession, state_dir: str, day: dt.date) -> None:
-    """Write the commit file for ``day``: first under a temporary name, then renamed into place."""
+    days: set[dt.date] = set()
+    for st in fs.listStatus(p):
+        if not st.getPath().getName().endswith(".done"):
+            continue
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(st.getPath()), "UTF-8"))
+        try:
+            line = reader.readLine()
+            while line is not None:
+                if line.strip():
+                    days.add(dt.date.fromisoformat(line.strip()))
+                line = reader.readLine()
+        finally:
+            reader.close()
+    return sorted(days)
+
+
+def _record(spark: SparkSession, state_dir: str, days: list[dt.date]) -> None:
+    """Commit a block: a file naming its days, written under a temporary name, then renamed."""
     jvm = spark.sparkContext._jvm
-    tmp, fs = _hadoop(spark, f"{state_dir}/log/.{day.isoformat()}.tmp")
+    name = days[-1].isoformat()
+    tmp, fs = _hadoop(spark, f"{state_dir}/log/.{name}.tmp")
     out = fs.create(tmp, True)
-    out.write(bytearray(day.isoformat().encode()))
+    out.write(bytearray("\n".join(d.isoformat() for d in days).encode()))
     out.close()
-    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{state_dir}/log/{day.isoformat()}.done"))
+    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{state_dir}/log/{name}.done"))
 
 
 def _versions(spark: SparkSession, state_dir: str, upto: dt.date | None) -> DataFrame:
     if upto is None:
         return spark.createDataFrame([], VERSIONS)
     try:
-        v = spark.read.schema(VERSIONS).parquet(f"{state_dir}/versions")
+        v = spark.read.parquet(f"{state_dir}/versions").select(*[f.name for f in VERSIONS.fields])
     except AnalysisException:
         return spark.createDataFrame([], VERSIONS)
     return v.where(F.col("increment") <= F.lit(upto))
@@ -98,11 +114,11 @@ def staged_partials(raw: DataFrame, after: dt.date | None, layout: str = ORDER_T
 
 
 def apply_increments(spark: SparkSession, raw: DataFrame, state_dir: str,
-                     max_increments: int | None = None, block: int = 128,
+                     max_increments: int | None = None, block: int = 366,
                      layout: str = ORDER_TS_LAYOUT) -> int:
     """Apply pending arrival days in order, stopping after ``max_increments``; returns how many ran.
 
-    ``block`` days are merged per job; ``block=1`` writes one version per job. Within
+    ``block`` days are merged per job; ``block=1`` writes and commits one day per job. Within
     a run the current totals are carried forward from block to block through a
     reliable checkpoint in the shared checkpoint folder, which also keeps the
     plan from growing with the number of blocks.
@@ -131,11 +147,8 @@ def apply_increments(spark: SparkSession, raw: DataFrame, state_dir: str,
                 *KEYS, *[F.sum(m).over(w).alias(m) for m in MEASURES], "increment"
             ).where(in_block).persist()
             held.append(running)
-            (running.repartition("increment").write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("increment").parquet(f"{state_dir}/versions"))
-            for day in days:
-                _record(spark, state_dir, day)
+            running.write.mode("overwrite").parquet(f"{state_dir}/versions/block={days[0].isoformat()}")
+            _record(spark, state_dir, days)
             last = days[-1]
             newest = running.groupBy(*KEYS).agg(
                 F.max_by(F.struct(*MEASURES), F.col("increment")).alias("t")
