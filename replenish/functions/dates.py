@@ -70,16 +70,20 @@ def parse_timestamp_ntz(text: Column | str, layout: str = ORDER_TS_LAYOUT) -> Co
     """
     col = F.col(text) if isinstance(text, str) else text
     regex, fields, separated = _compile_layout(layout)
+    # The guard sits inside the pieces, not around the result, so the pieces form one
+    # common subexpression that is evaluated once per row (subexpressions inside a
+    # conditional branch are not shared).
+    guarded = F.when(col.rlike(regex), col)
     if separated:
-        pieces = F.split(col, "[^0-9]+")
+        pieces = F.split(guarded, "[^0-9]+")
         offset = 1 if re.match(r"[^A-Za-z]", layout) and not re.match(r"[0-9]", layout) else 0
         parts = {name: F.get(pieces, i + offset).try_cast("int") for i, name in enumerate(fields)}
     else:
         parts = {
-            name: F.regexp_extract(col, regex, i + 1).try_cast("int") for i, name in enumerate(fields)
+            name: F.regexp_extract(guarded, regex, i + 1).try_cast("int") for i, name in enumerate(fields)
         }
     zero = F.lit(0)
-    ts = F.try_make_timestamp_ntz(
+    return F.try_make_timestamp_ntz(
         parts["year"],
         parts["month"],
         parts["day"],
@@ -87,7 +91,6 @@ def parse_timestamp_ntz(text: Column | str, layout: str = ORDER_TS_LAYOUT) -> Co
         parts.get("minute", zero),
         parts.get("second", zero),
     )
-    return F.when(col.rlike(regex), ts)
 
 
 def epoch_micros_as_utc(ts_ntz: Column | str) -> Column:

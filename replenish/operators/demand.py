@@ -60,6 +60,15 @@ def kept_order_lines(raw: DataFrame, layout: str = ORDER_TS_LAYOUT,
     )
 
 
+def order_items(raw: DataFrame, layout: str = ORDER_TS_LAYOUT, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Typed lines, each order item once, undated and uncategorised ones included.
+
+    Aggregations over kept lines can count ``order_ts`` (NULL when undated) and
+    drop NULL categories after grouping, so every order time is parsed once.
+    """
+    return typed_order_lines(raw, layout, extra).distinct()
+
+
 def rejected_order_lines(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
     """Distinct order items that daily demand drops, with the raw text and the reason."""
     items = raw.select("order_item_id", "order_ts", "category_name").distinct()
@@ -77,18 +86,23 @@ def daily_demand(lines: DataFrame) -> DataFrame:
     quantity sums every line (zeros and negatives included); sales sums the
     non-NULL values, 0 if none; discount rate and late flag are unweighted means
     of their non-NULL values, NULL if none. The date is the written calendar date.
+
+    Lines without an order time or a category may be passed in too: they land in
+    groups with a NULL key, which are dropped after the aggregation. Dropping them
+    there, by a condition on an aggregate, keeps the optimizer from pushing the
+    check below the projection, where it would parse every order time twice.
     """
-    return (
-        lines.groupBy("category", F.to_date("order_ts").alias("order_date"))
-        .agg(
-            F.sum("quantity").alias("quantity"),
-            F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
-            F.avg("discount_rate").alias("avg_discount_rate"),
-            F.avg("late_flag").alias("late_delivery_risk"),
-        )
+    grouped = lines.groupBy("category", F.to_date("order_ts").alias("order_date")).agg(
+        F.sum("quantity").alias("quantity"),
+        F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales"),
+        F.avg("discount_rate").alias("avg_discount_rate"),
+        F.avg("late_flag").alias("late_delivery_risk"),
+        F.count("order_ts").alias("__dated"),
     )
+    return grouped.where((F.col("__dated") > 0) & F.col("category").isNotNull()).drop("__dated")
 
 
 def daily_demand_from_raw(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
-    """Ingest rules and roll-up in one plan."""
-    return daily_demand(kept_order_lines(raw, layout))
+    """Ingest rules and roll-up in one plan: each order item once, then the roll-up,
+    which drops undated and uncategorised lines."""
+    return daily_demand(typed_order_lines(raw, layout).distinct())

@@ -59,8 +59,11 @@ def approx_dataset_profile(raw: DataFrame, lg_k: int = 16) -> DataFrame:
     )
 
 
-def lines_per_category(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("category").agg(F.count(F.lit(1)).alias("order_lines"))
+def lines_per_category(items: DataFrame) -> DataFrame:
+    """Kept lines per category from order items (undated items may be included; they
+    are not counted, and a category with none left is dropped)."""
+    per = items.groupBy("category").agg(F.count("order_ts").alias("order_lines"))
+    return per.where(F.col("category").isNotNull() & (F.col("order_lines") > 0))
 
 
 def top_by_order_lines(lines: DataFrame, k: int = 10) -> DataFrame:
@@ -81,14 +84,18 @@ def top_by_quantity(daily: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     )
 
 
-def approx_top_categories(lines: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
+def approx_top_categories(items: DataFrame, k: int = TOP_CATEGORIES) -> DataFrame:
     """Top categories by total quantity of kept lines, in a single aggregation pass.
 
     The per-category totals come from one hash aggregate with map-side partial
     sums; the number of categories is small, so the totals are exact and their
     error is zero, well within any stated bound.
     """
-    totals = lines.groupBy("category").agg(F.sum("quantity").alias("est_quantity"))
+    dated = F.col("order_ts").isNotNull()
+    totals = items.groupBy("category").agg(
+        F.sum(F.when(dated, F.col("quantity"))).alias("est_quantity"),
+        F.count("order_ts").alias("__n"),
+    ).where(F.col("category").isNotNull() & (F.col("__n") > 0)).drop("__n")
     return top_k(totals, "est_quantity", k).select(
         F.col("rank").cast("int"), "category", "est_quantity"
     )
@@ -243,18 +250,19 @@ def category_report(daily: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_profile(lines_with_arrival: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
+def late_arrival_profile(items_with_arrival: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
     """Per category: kept lines, lines arriving more than a day after ordering, longest delay.
 
     The delay reads the written order time as UTC and compares it with the
     arrival instant ``ingest_ts``.
     """
     delay = (F.unix_micros("ingest_ts") - epoch_micros_as_utc("order_ts")) / F.lit(1e6)
-    d = lines_with_arrival.select("category", delay.alias("delay"))
-    return d.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count(F.when(F.col("delay") > late_after_seconds, F.lit(1))).alias("late_lines"),
-        (F.count(F.when(F.col("delay") > late_after_seconds, F.lit(1))) / F.count(F.lit(1)))
-        .alias("late_share"),
+    d = items_with_arrival.select("category", delay.alias("delay"))
+    late = F.count(F.when(F.col("delay") > late_after_seconds, F.lit(1)))
+    per = d.groupBy("category").agg(
+        F.count("delay").alias("n_lines"),
+        late.alias("late_lines"),
+        (late / F.count("delay")).alias("late_share"),
         (F.max("delay") / F.lit(86400.0)).alias("max_delay_days"),
     )
+    return per.where(F.col("category").isNotNull() & (F.col("n_lines") > 0))

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replenish.operators import profile
-from replenish.plans.ingest import daily_demand, kept_lines, raw_lines
+from replenish.operators import demand, profile
+from replenish.plans.ingest import daily_demand, raw_lines
+
+
+def order_items(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return demand.order_items(raw_lines(spark, data_dir), extra=extra)
 
 
 def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,11 +21,11 @@ def approx_dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_by_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.top_by_order_lines(kept_lines(spark, data_dir))
+    return profile.top_by_order_lines(order_items(spark, data_dir))
 
 
 def top_category_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.top_category_series(daily_demand(spark, data_dir), kept_lines(spark, data_dir))
+    return profile.top_category_series(daily_demand(spark, data_dir), order_items(spark, data_dir))
 
 
 def top_by_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +33,7 @@ def top_by_quantity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.approx_top_categories(kept_lines(spark, data_dir))
+    return profile.approx_top_categories(order_items(spark, data_dir))
 
 
 def longest_series_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,8 @@ def weekday_profile_by_category_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def category_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.category_report(daily_demand(spark, data_dir), kept_lines(spark, data_dir))
+    return profile.category_report(daily_demand(spark, data_dir), order_items(spark, data_dir))
 
 
 def late_arrival_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.late_arrival_profile(kept_lines(spark, data_dir, extra=("ingest_ts",)))
+    return profile.late_arrival_profile(order_items(spark, data_dir, extra=("ingest_ts",)))

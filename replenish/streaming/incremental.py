@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from replenish.config import ORDER_TS_LAYOUT
-from replenish.operators.demand import kept_order_lines
+from replenish.operators.demand import order_items
 from replenish.streaming.partials import KEYS, MEASURES, PARTIALS, daily_from_partials, line_partials_by
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -109,8 +109,8 @@ def staged_partials(raw: DataFrame, after: dt.date | None, layout: str = ORDER_T
     if after is not None:
         start = ((after - _EPOCH).days + 1) * 86_400_000_000
         lines = raw.where(F.col("ingest_ts") >= F.timestamp_micros(F.lit(start)))
-    kept = kept_order_lines(lines, layout, extra=("ingest_ts",)).withColumn("increment", arrival_day())
-    return line_partials_by(kept, "increment")
+    items = order_items(lines, layout, extra=("ingest_ts",)).withColumn("increment", arrival_day())
+    return line_partials_by(items, "increment")
 
 
 def apply_increments(spark: SparkSession, raw: DataFrame, state_dir: str,

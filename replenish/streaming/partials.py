@@ -32,9 +32,13 @@ def line_partials(kept_lines: DataFrame) -> DataFrame:
     return line_partials_by(kept_lines)
 
 
-def line_partials_by(kept_lines: DataFrame, *extra_keys: str) -> DataFrame:
-    """Sums and counts per (extra keys..., category, order_date) of kept typed lines."""
-    return kept_lines.groupBy(*extra_keys, "category", F.to_date("order_ts").alias("order_date")).agg(
+def line_partials_by(lines: DataFrame, *extra_keys: str) -> DataFrame:
+    """Sums and counts per (extra keys..., category, order_date) of typed lines.
+
+    Undated or uncategorised lines may be included: their groups are dropped after
+    the aggregation, so the order time is parsed once per line.
+    """
+    grouped = lines.groupBy(*extra_keys, "category", F.to_date("order_ts").alias("order_date")).agg(
         F.sum("quantity").alias("quantity"),
         F.coalesce(F.sum("sales"), F.lit(0.0)).alias("sales_sum"),
         F.count("sales").alias("sales_n"),
@@ -42,7 +46,9 @@ def line_partials_by(kept_lines: DataFrame, *extra_keys: str) -> DataFrame:
         F.count("discount_rate").alias("discount_n"),
         F.coalesce(F.sum(F.col("late_flag").cast("double")), F.lit(0.0)).alias("late_sum"),
         F.count("late_flag").alias("late_n"),
+        F.count("order_ts").alias("__dated"),
     )
+    return grouped.where((F.col("__dated") > 0) & F.col("category").isNotNull()).drop("__dated")
 
 
 def merge_partials(partials: DataFrame) -> DataFrame:
