@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import ORDER_TS_LAYOUT, TOP_CATEGORIES
@@ -167,16 +167,38 @@ def weekday_distribution(daily: DataFrame) -> DataFrame:
     """Box-plot figures of daily quantity per weekday (Monday 0), all categories together.
 
     Quartiles interpolate linearly at position p * (n - 1) of the sorted values.
-    The quartile table has at most seven rows and is broadcast back for the fences.
+    Everything comes from one histogram of (weekday, quantity) -> rows, built in a
+    single pass with map-side partial counts; the histogram has one row per
+    distinct value, so the quantile search runs over a small table. The value at
+    0-based position k is the smallest quantity whose running count exceeds k.
     """
-    d = daily.select(day_of_week("order_date").alias("day_of_week"), "quantity")
-    quart = d.groupBy("day_of_week").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.percentile("quantity", F.lit(0.25)).alias("q1"),
-        F.percentile("quantity", F.lit(0.5)).alias("median"),
-        F.percentile("quantity", F.lit(0.75)).alias("q3"),
+    hist = daily.groupBy(day_of_week("order_date").alias("day_of_week"), "quantity").agg(
+        F.count(F.lit(1)).alias("rows")
     )
-    return _box(d, ["day_of_week"], quart).select(
+    w = Window.partitionBy("day_of_week")
+    running = hist.select(
+        "*",
+        F.sum("rows").over(w.orderBy("quantity").rowsBetween(Window.unboundedPreceding, 0)).alias("through"),
+        F.sum("rows").over(w).alias("n_rows"),
+    )
+    quartiles = []
+    for name, p in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
+        pos = F.lit(p) * (F.col("n_rows") - F.lit(1))
+        lo, hi = F.floor(pos), F.ceil(pos)
+        v_lo = F.min(F.when(F.col("through") > lo, F.col("quantity"))).over(w)
+        v_hi = F.min(F.when(F.col("through") > hi, F.col("quantity"))).over(w)
+        quartiles.append((v_lo + (pos - lo) * (v_hi - v_lo)).cast("double").alias(name))
+    # The histogram stays partitioned by weekday, so the quartile windows and the
+    # whisker aggregate below share one exchange and no second pass is made.
+    fenced = running.select("day_of_week", "quantity", "rows", "n_rows", *quartiles)
+    iqr = F.col("q3") - F.col("q1")
+    lo_f, hi_f = F.col("q1") - F.lit(1.5) * iqr, F.col("q3") + F.lit(1.5) * iqr
+    q = F.col("quantity")
+    return fenced.groupBy("day_of_week", "n_rows", "q1", "median", "q3").agg(
+        F.min(F.when(q >= lo_f, q)).alias("lower_whisker"),
+        F.max(F.when(q <= hi_f, q)).alias("upper_whisker"),
+        F.coalesce(F.sum(F.when((q < lo_f) | (q > hi_f), F.col("rows"))), F.lit(0)).cast("bigint").alias("outliers"),
+    ).select(
         F.col("day_of_week").cast("int"), "n_rows", "q1", "median", "q3",
         "lower_whisker", "upper_whisker", "outliers",
     )
