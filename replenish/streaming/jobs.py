@@ -25,7 +25,7 @@ from replenish import schemas
 from replenish.config import ORDER_TS_LAYOUT
 from replenish.operators import demand, inventory
 from replenish.sources.order_lines import typed_order_lines
-from replenish.streaming.partials import PARTIALS, daily_from_partials, line_partials
+from replenish.streaming.partials import PARTIALS, daily_from_partials, line_partials, merge_partials
 
 # Seconds after the end of an order day (00:00 UTC of the next day) during which lines still count.
 CLOSE_AFTER_SECONDS = 3 * 24 * 3600
@@ -58,6 +58,24 @@ def _read_log(spark: SparkSession, root: str, schema, upto: int | None = None) -
     return df if upto is None else df.where(F.col("batch_id") <= upto)
 
 
+def partials_upto(spark: SparkSession, out_dir: str, upto: int | None = None,
+                  snapshots_before: int | None = None) -> DataFrame:
+    """All partial sums up to batch ``upto``: the latest compacted snapshot plus later batches.
+
+    ``snapshots_before`` ignores snapshots from that batch on, so a replayed batch
+    folds its snapshot again from the previous one.
+    """
+    snaps = _read_log(spark, f"{out_dir}/compacted", PARTIALS, upto)
+    if snapshots_before is not None:
+        snaps = snaps.where(F.col("batch_id") < snapshots_before)
+    last = snaps.agg(F.max("batch_id")).first()[0]
+    fresh = _read_log(spark, f"{out_dir}/partials", PARTIALS, upto)
+    if last is None:
+        return fresh.drop("batch_id")
+    base = snaps.where(F.col("batch_id") == last)
+    return base.unionByName(fresh.where(F.col("batch_id") > last)).drop("batch_id")
+
+
 def _classified(batch: DataFrame, layout: str) -> DataFrame:
     typed = typed_order_lines(batch, layout, extra=("ingest_ts",))
     reason = F.when(F.col("order_ts").isNull(), F.lit("unparsed_or_missing_order_ts")).when(
@@ -82,14 +100,19 @@ class DailyDemandSink:
     final row, written in the batch where the arrival clock passes its close).
     With ``plan_after_batch`` the inventory plan of every category that
     received lines is recomputed into ``plans`` after each batch.
+
+    Every ``compact_every`` batches the partials so far are folded into one
+    snapshot under ``compacted``, so readers touch one snapshot plus the batches
+    after it instead of every batch since the start.
     """
 
     def __init__(self, out_dir: str, layout: str = ORDER_TS_LAYOUT, close_days: bool = False,
-                 plan_after_batch: bool = False):
+                 plan_after_batch: bool = False, compact_every: int = 50):
         self.out_dir = out_dir
         self.layout = layout
         self.close_days = close_days
         self.plan_after_batch = plan_after_batch
+        self.compact_every = compact_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -105,6 +128,9 @@ class DailyDemandSink:
                 kept = kept.where(F.col("ingest_ts") <= F.col("__close"))
                 _write_batch(lines.agg(F.max("ingest_ts").alias("clock")), f"{out}/clock", batch_id)
             _write_batch(line_partials(kept), f"{out}/partials", batch_id)
+            if (batch_id + 1) % self.compact_every == 0:
+                folded = merge_partials(partials_upto(spark, out, batch_id, snapshots_before=batch_id))
+                _write_batch(folded, f"{out}/compacted", batch_id)
             if self.close_days:
                 self._emit_closed(spark, batch_id)
             if self.plan_after_batch:
@@ -117,26 +143,28 @@ class DailyDemandSink:
                            StructType([StructField("clock", TimestampType())]), batch_id)
         before = clocks.where(F.col("batch_id") < batch_id).agg(F.max("clock")).scalar()
         now = clocks.agg(F.max("clock")).scalar()
-        partials = _read_log(spark, f"{self.out_dir}/partials", PARTIALS, batch_id)
+        partials = partials_upto(spark, self.out_dir, batch_id)
         close = F.timestamp_seconds(
             (F.unix_date("order_date").cast("long") + F.lit(1)) * F.lit(86400) + F.lit(CLOSE_AFTER_SECONDS)
         )
         closing = partials.where((close <= now) & (before.isNull() | (close > before)))
-        _write_batch(daily_from_partials(closing.drop("batch_id")), f"{self.out_dir}/closed", batch_id)
+        _write_batch(daily_from_partials(closing), f"{self.out_dir}/closed", batch_id)
 
     def _plan(self, spark: SparkSession, batch_id: int) -> None:
-        partials = _read_log(spark, f"{self.out_dir}/partials", PARTIALS, batch_id)
-        touched = partials.where(F.col("batch_id") == batch_id).select("category").distinct()
-        daily = daily_from_partials(partials.join(touched, "category", "left_semi").drop("batch_id"))
+        touched = _read_log(spark, f"{self.out_dir}/partials", PARTIALS, batch_id).where(
+            F.col("batch_id") == batch_id).select("category").distinct()
+        partials = partials_upto(spark, self.out_dir, batch_id)
+        daily = daily_from_partials(partials.join(touched, "category", "left_semi"))
         plan = inventory.inventory_plan(inventory.demand_stats(daily))
         _write_batch(plan, f"{self.out_dir}/plans", batch_id)
 
 
 def start_daily_demand_stream(lines: DataFrame, out_dir: str, checkpoint_dir: str,
                               close_days: bool = False, plan_after_batch: bool = False,
-                              available_now: bool = True) -> StreamingQuery:
+                              available_now: bool = True, compact_every: int = 50) -> StreamingQuery:
     """Start keeping daily demand current from a stream of raw order lines."""
-    sink = DailyDemandSink(out_dir, close_days=close_days, plan_after_batch=plan_after_batch)
+    sink = DailyDemandSink(out_dir, close_days=close_days, plan_after_batch=plan_after_batch,
+                           compact_every=compact_every)
     writer = (
         lines.dropDuplicates(["order_item_id"]).writeStream
         .foreachBatch(sink)
@@ -149,7 +177,7 @@ def start_daily_demand_stream(lines: DataFrame, out_dir: str, checkpoint_dir: st
 
 def current_daily_demand(spark: SparkSession, out_dir: str) -> DataFrame:
     """The daily demand table as of the last completed batch."""
-    return daily_from_partials(_read_log(spark, f"{out_dir}/partials", PARTIALS).drop("batch_id"))
+    return daily_from_partials(partials_upto(spark, out_dir))
 
 
 def closed_days(spark: SparkSession, out_dir: str) -> DataFrame:

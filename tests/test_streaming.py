@@ -61,6 +61,15 @@ def test_stream_equals_batch_after_restart(spark, scratch):
     assert {r["order_item_id"] for r in rejected.collect()} == {7, 8}
 
 
+def test_compacted_partials_give_the_same_table(spark, scratch):
+    raw, out = _run(spark, scratch, compact_every=2, plan_after_batch=True)
+    assert spark.read.parquet(f"{out}/compacted").count() > 0
+    assert _set(jobs.current_daily_demand(spark, out)) == _set(demand.daily_demand_from_raw(raw))
+    batch = inventory.inventory_plan(inventory.demand_stats(demand.daily_demand_from_raw(raw)))
+    assert sorted(map(tuple, jobs.current_plan(spark, out).select(*batch.columns).collect())) == \
+        sorted(map(tuple, batch.collect()))
+
+
 def test_closed_days_divert_late_lines(spark, scratch):
     raw, out = _run(spark, scratch, close_days=True)
     late = {r["order_item_id"] for r in jobs.late_lines(spark, out).collect()}
