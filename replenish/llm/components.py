@@ -12,15 +12,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """node and component (one of its nodes) for every node of `edges` (a, b).
 
     Each round, every node joins whichever of itself and its neighbours has the
-    least hash, under a new hash each round, and the edges are contracted. About
-    half of the nodes vanish a round, in long chains as in large stars.
+    least hash, and the edges are contracted. A star vanishes in two rounds; of a
+    long chain, whose hashes are in no order, more than half goes each round.
     """
     edges = stored(edges.select("a", "b").where("a != b").distinct(), "components")
     members = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct().withColumn("component", F.col("node"))
-    turn = 0
     while not edges.isEmpty():
         both = edges.union(edges.select("b", "a"))
-        order = lambda c: F.struct(F.xxhash64(F.lit(turn), c).alias("h"), F.col(c).alias("node"))
+        order = lambda c: F.struct(F.xxhash64(c).alias("h"), F.col(c).alias("node"))
         joined = both.groupBy("a").agg(F.least(F.min(order("b")), F.first(order("a")))["node"].alias("to"))
         joined = stored(joined.select(F.col("a").alias("old"), "to"), "components")
         moved = members.join(joined, members.component == joined.old, "left")
@@ -28,5 +27,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = edges.join(joined, edges.a == joined.old).select(F.col("to").alias("a"), "b")
         ends = ends.join(joined, ends.b == joined.old).select("a", F.col("to").alias("b"))
         edges = stored(ends.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "components")
-        turn += 1
     return members

@@ -24,9 +24,8 @@ def _lines(text: Column) -> Column:
 
 
 def _hash_of(line: str) -> str:
-    """The hash of a line without white space at its ends, as SQL over the name of the line; null if it is blank."""
-    bare = f"trim(BOTH ' \\t\\r' FROM {line})"
-    return f"CASE WHEN {bare} != '' THEN xxhash64({bare}) END"
+    """The hash of a line without spaces at its ends, as SQL over the name of the line; null if it is blank."""
+    return f"CASE WHEN trim({line}) != '' THEN xxhash64(trim({line})) END"
 
 
 def line_uses(docs: DataFrame, site: str) -> DataFrame:
@@ -34,7 +33,8 @@ def line_uses(docs: DataFrame, site: str) -> DataFrame:
     hashes = F.expr(f"array_distinct(array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')})))")
     longest = F.xxhash64(F.array_max(F.transform(_lines(F.col("text")), lambda x: F.struct(F.length(x), x.alias("line"))))["line"])
     texts = docs.where("text is not null").select("text", F.col(site).alias("site"))
-    return texts.select("site", longest.alias("longest"), F.explode(hashes).alias("line"))
+    # The longest line is found before the rows multiply.
+    return texts.select("site", longest.alias("longest"), hashes.alias("lines")).select("site", "longest", F.explode("lines").alias("line"))
 
 
 def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8, min_variety: float = 0.6) -> DataFrame:

@@ -21,12 +21,12 @@ def expected(data, min_sites=8, variety=0.6):
     sites, longest, docs = defaultdict(set), defaultdict(set), defaultdict(int)
     for _, text, site, _ in data:
         lines = (text or "").split("\n")
-        for line in {x.strip() for x in lines} - {""}:
+        for line in {x.strip(' ') for x in lines} - {""}:
             sites[line].add(site)
             longest[line].add(max(lines, key=lambda x: (len(x), x)))
             docs[line] += 1
     gone = {x for x in sites if len(sites[x] - {None}) >= min_sites and len(longest[x]) >= variety * docs[x]}
-    return gone, {k: None if t is None else "\n".join(x for x in t.split("\n") if x.strip() not in gone) for k, t, _, _ in data}
+    return gone, {k: None if t is None else "\n".join(x for x in t.split("\n") if x.strip(' ') not in gone) for k, t, _, _ in data}
 
 
 @pytest.mark.parametrize("set_size", [0, 1000])
