@@ -78,6 +78,7 @@ def _candidates(sets: DataFrame) -> DataFrame:
     """node of each set that shares enough of its lowest n-grams with other sets to link with any."""
     low = sets.select("node", "n", F.explode("grams").alias("gram"))
     shared = low.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("gram")
+    shared = stored(shared, "jaccard")
     hits = low.join(broadcast_if_small(shared, BROADCAST_ROWS), "gram", "left_semi").groupBy("node", "n", "gram").agg(F.lit(1))
     return hits.groupBy("node", "n").count().where(F.col("count") >= F.greatest(F.ceil(SURPLUS * F.col("n")), F.lit(1))).select("node")
 
@@ -86,7 +87,7 @@ def _ordered(sets: DataFrame) -> DataFrame:
     """The n-grams that several sets have: node, n, gram, fragment of the global order, and place in the set's own order, from 0."""
     grams = sets.select("node", "n", F.explode("grams").alias("gram"))
     common = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    joined = grams.join(broadcast_if_small(common, BROADCAST_ROWS), "gram")
+    joined = grams.join(broadcast_if_small(stored(common, "jaccard"), BROADCAST_ROWS), "gram")
     own = Window.partitionBy("node")
     place = F.row_number().over(own.orderBy("sets", "gram")) - 1 + F.col("n") - F.count("*").over(own)
     return joined.select("node", "n", "gram", F.floor(F.log2("sets")).cast("int").alias("fragment"), place.alias("place"))
