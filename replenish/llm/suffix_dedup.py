@@ -10,6 +10,7 @@ for each anchor.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, groupby, islice
 
 import numpy as np
 import pandas as pd
@@ -87,9 +88,16 @@ def partial_repeats(texts: DataFrame, size: int) -> DataFrame:
         cut = np.flatnonzero(np.diff(starts) != 1)
         return [{"from": int(a), "to": int(b) + 1} for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, -1)])] if len(starts) else []
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        found = repeated_windows(group["bytes"].to_list(), size)
-        return pd.DataFrame({"stretch": group["stretch"].to_numpy(), "ranges": [ranges(x) for x in found]})
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = chain.from_iterable(zip(b["anchor"], b["stretch"], b["bytes"]) for b in batches)
+        for _, group in groupby(rows, key=lambda row: row[0]):
+            _, names, texts = zip(*group)
+            yield from ((name, ranges(found)) for name, found in zip(names, repeated_windows(list(texts), size)))
+
+    def in_frames(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        results = compare(batches)
+        while part := list(islice(results, 5000)):
+            yield pd.DataFrame(part, columns=["stretch", "ranges"])
 
     def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,7 +106,7 @@ def partial_repeats(texts: DataFrame, size: int) -> DataFrame:
                 yield pd.DataFrame({"stretch": stretch, "at": at, "digest": SpanHasher(np.frombuffer(raw, np.uint8))(at, at + size).view(np.int64)})
 
     schema = "stretch long, ranges array<struct<from: long, to: long>>"
-    few = texts.where("NOT many").select("anchor", "stretch", "bytes").groupBy("anchor").applyInPandas(compare, schema)
+    few = texts.where("NOT many").select("anchor", "stretch", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(in_frames, schema)
     windows = texts.where("many").select("stretch", "bytes").mapInPandas(digest, "stretch long, at long, digest long")
     twice = windows.groupBy("digest").count().where("count > 1").select("digest")
     hits = windows.join(twice, "digest").select("stretch", F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to")).alias("range"))
