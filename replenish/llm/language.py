@@ -125,10 +125,8 @@ def identify(docs: DataFrame, model: LanguageModel | None, least_lead: float = 0
 
     A text that is null or has no letters, or any text without a model, is `und` with score 0.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for rows, data, offsets in chunks(batch):
                 known = has_letters(data, offsets) & (model is not None)

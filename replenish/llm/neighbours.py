@@ -131,12 +131,12 @@ def search(vectors: DataFrame, is_query: str, k: int = 10, sample_size: int = 80
     picked = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_size / max(total, 1)))
     sample = np.array([r[0] for r in picked.select("vec").toPandas().to_numpy()], dtype=float).reshape(-1, width)
     n_parts = 1 << max(0, min(max_parts, total // part_size).bit_length() - 1)
-    router = vectors.sparkSession.sparkContext.broadcast(fit_router(sample, n_parts))
+    router = fit_router(sample, n_parts)
 
     def file(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                yield batch.assign(parts=list(router.value.best(np.stack(batch["vec"].to_list()), router.value.probes).astype(np.int32)))
+                yield batch.assign(parts=list(router.best(np.stack(batch["vec"].to_list()), router.probes).astype(np.int32)))
 
     filed = stored(rows.mapInPandas(file, "vec_id long, vec array<double>, parts array<int>"), "neighbours")
     queries = filed.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vec").alias("query"), F.explode("parts").alias("part"))

@@ -143,12 +143,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, penalty: float = 1e-6) -> Qu
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id and score (0 to 1) of every row of `docs`; null and empty texts are scored as texts without words."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in chunks(batch):
-                scores = pa.array(shared.value.score(statistics(data, offsets)))
+                scores = pa.array(model.score(statistics(data, offsets)))
                 yield pa.RecordBatch.from_arrays([rows.column("doc_id"), scores], names=["doc_id", "score"])
 
     return docs.select("doc_id", "text").mapInArrow(score, "doc_id long, score double")
@@ -156,12 +155,11 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
     """The rows of `docs`, with all their columns, that score `least` or more."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in chunks(batch):
-                yield rows.filter(pa.array(shared.value.score(statistics(data, offsets)) >= least))
+                yield rows.filter(pa.array(model.score(statistics(data, offsets)) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
 
