@@ -8,4 +8,11 @@ quantity). Every step is a DataFrame transformation that handles all
 categories in one job.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run on executors travel with the job, so workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

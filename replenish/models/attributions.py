@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from replenish.config import MODEL_INPUTS
-from replenish.models.trees import _collect_nodes
 
 
 def leaf_tables(node_rows: list, features: tuple[str, ...]) -> dict:
@@ -135,7 +134,7 @@ def tree_attributions(rows: DataFrame, nodes: DataFrame, features: tuple[str, ..
     by the data.
     """
     spark = rows.sparkSession
-    tables_value = leaf_tables(_collect_nodes(nodes), features)
+    tables_value = leaf_tables(nodes.collect(), features)
     shared = spark.sparkContext.broadcast(tables_value)
     key_fields = [rows.schema[k] for k in keys]
     out_schema = StructType(key_fields + [

@@ -10,23 +10,36 @@ from replenish.config import ORDER_TS_LAYOUT
 from replenish.functions.dates import parse_timestamp_ntz
 
 
-def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
+                         headers: dict[str, str] | None = None, multi_line: bool = True) -> DataFrame:
     """Read the export with its declared schema (never inferred).
 
     ``fmt="csv"`` reads a headed ISO-8859-1 (latin-1) CSV, the form in which the
     export is published; Parquet is the landing format of the ingest job.
+    Columns are found by their header, in any order, and further ones are
+    ignored. ``headers`` maps column names to the headers of a file that has
+    others; columns that it leaves out are NULL. A missing header is an error.
+    Without ``multi_line``, no value may hold a line break, and a large file is
+    read by many tasks.
     """
     reader = spark.read.schema(schemas.ORDER_LINES)
     if fmt == "parquet":
         return reader.parquet(path)
     if fmt == "csv":
-        return (
-            reader.option("header", True)
+        text = (
+            spark.read.option("header", True)
             .option("encoding", "ISO-8859-1")
-            .option("multiLine", True)
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .csv(path)
         )
+        headers = headers or {f.name: f.name for f in schemas.ORDER_LINES.fields}
+        if missing := sorted(set(headers.values()) - set(text.columns)):
+            raise ValueError(f"{path} has no column {', '.join(missing)}")
+        return text.select(*[
+            (F.col(f"`{headers[f.name]}`") if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in schemas.ORDER_LINES.fields
+        ])
     raise ValueError(f"unknown format {fmt!r}")
 
 

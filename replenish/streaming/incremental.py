@@ -29,7 +29,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
@@ -89,10 +88,8 @@ def _record(spark: SparkSession, state_dir: str, days: list[dt.date]) -> None:
 def _versions(spark: SparkSession, state_dir: str, upto: dt.date | None) -> DataFrame:
     if upto is None:
         return spark.createDataFrame([], VERSIONS)
-    try:
-        v = spark.read.parquet(f"{state_dir}/versions").select(*[f.name for f in VERSIONS.fields])
-    except AnalysisException:
-        return spark.createDataFrame([], VERSIONS)
+    # Committed days have versions; if they can't be read, going on would build on nothing.
+    v = spark.read.parquet(f"{state_dir}/versions").select(*[f.name for f in VERSIONS.fields])
     return v.where(F.col("increment") <= F.lit(upto))
 
 
@@ -115,9 +112,12 @@ def staged_partials(raw: DataFrame, after: dt.date | None, layout: str = ORDER_T
 
 def apply_increments(spark: SparkSession, raw: DataFrame, state_dir: str,
                      max_increments: int | None = None, block: int = 366,
-                     layout: str = ORDER_TS_LAYOUT) -> int:
+                     layout: str = ORDER_TS_LAYOUT, today: dt.date | None = None) -> int:
     """Apply pending arrival days in order, stopping after ``max_increments``; returns how many ran.
 
+    Only days before ``today`` (by default the current UTC date) are applied:
+    more lines may still arrive on a day that has not ended.
+
     ``block`` days are merged per job; ``block=1`` writes and commits one day per job. Within
     a run the current totals are carried forward from block to block through a
     reliable checkpoint in the shared checkpoint folder, which also keeps the
@@ -130,6 +130,8 @@ def apply_increments(spark: SparkSession, raw: DataFrame, state_dir: str,
     held = [staged, totals]
     try:
         pending = [r[0] for r in staged.select("increment").distinct().orderBy("increment").collect()]
+        today = today or dt.datetime.now(dt.timezone.utc).date()
+        pending = [day for day in pending if day < today]
         if max_increments is not None:
             pending = pending[:max_increments]
         w = Window.partitionBy(*KEYS).orderBy(F.col("increment").asc_nulls_first()).rowsBetween(

@@ -15,7 +15,6 @@ state store (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,10 +50,10 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 def _read_log(spark: SparkSession, root: str, schema, upto: int | None = None) -> DataFrame:
     """All batches of a batch-keyed table (optionally up to ``upto``), with ``batch_id``."""
     full = StructType([*schema.fields, StructField("batch_id", LongType())])
-    try:
-        df = spark.read.schema(full).parquet(root)
-    except AnalysisException:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return spark.createDataFrame([], full)
+    df = spark.read.schema(full).parquet(root)
     return df if upto is None else df.where(F.col("batch_id") <= upto)
 
 
@@ -147,7 +146,8 @@ class DailyDemandSink:
         close = F.timestamp_seconds(
             (F.unix_date("order_date").cast("long") + F.lit(1)) * F.lit(86400) + F.lit(CLOSE_AFTER_SECONDS)
         )
-        closing = partials.where((close <= now) & (before.isNull() | (close > before)))
+        # A line that arrives at the very end still counts, and may be in the next batch.
+        closing = partials.where((close < now) & (before.isNull() | (close >= before)))
         _write_batch(daily_from_partials(closing), f"{self.out_dir}/closed", batch_id)
 
     def _plan(self, spark: SparkSession, batch_id: int) -> None:

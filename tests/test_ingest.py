@@ -114,3 +114,15 @@ def test_stage_csv_round_trip(spark, scratch):
     write_stage_csv(df, path)
     back = read_stage_csv(spark, path, schemas.DAILY_DEMAND)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_csv_columns_are_found_by_header(spark, scratch):
+    path = f"{scratch}/published.csv"
+    with open(path, "w", encoding="latin-1") as file:
+        file.write("Rate,Units,Unused,Name,Ordered,Id,Total\n0.1,3,x,Caf\u00e9,3/7/2016 9:05,11,99.0\n")
+    headers = {"order_item_id": "Id", "category_name": "Name", "order_ts": "Ordered", "quantity": "Units", "sales": "Total", "discount_rate": "Rate"}
+    row = read_raw_order_lines(spark, path, fmt="csv", headers=headers, multi_line=False).first()
+    assert (row["order_item_id"], row["category_name"], row["quantity"], row["sales"], row["discount_rate"]) == (11, "Caf\u00e9", 3, 99.0, 0.1)
+    assert row["product_id"] is None
+    with pytest.raises(ValueError, match="order_item_id"):
+        read_raw_order_lines(spark, path, fmt="csv")

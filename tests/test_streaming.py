@@ -1,5 +1,8 @@
 import datetime as dt
+import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import raw_rows
@@ -112,3 +115,22 @@ def test_upsert_resumes_without_double_counting(spark, scratch):
     assert incremental.apply_increments(spark, raw, state, block=2) > 0
     assert incremental.apply_increments(spark, raw, state) == 0
     assert _set(incremental.stored_daily_demand(spark, state)) == _set(demand.daily_demand_from_raw(raw))
+
+
+def test_upsert_waits_for_the_end_of_an_arrival_day(spark, scratch):
+    raw = _lines(spark)
+    state = f"{scratch}/state"
+    days = sorted(r[0] for r in raw.select(incremental.arrival_day()).distinct().collect())
+    noon = raw.where(F.col("ingest_ts") < dt.datetime.combine(days[-1], dt.time(12), UTC))
+    incremental.apply_increments(spark, noon, state, today=days[-1])
+    assert incremental.applied_increments(spark, state)[-1] < days[-1]
+    incremental.apply_increments(spark, raw, state, today=days[-1] + dt.timedelta(days=1))
+    assert _set(incremental.stored_daily_demand(spark, state)) == _set(demand.daily_demand_from_raw(raw))
+
+
+def test_committed_days_without_versions_are_an_error(spark, scratch):
+    os.makedirs(f"{scratch}/state/log")
+    with open(f"{scratch}/state/log/2016-03-01.done", "w") as log:
+        log.write("2016-03-01\n")
+    with pytest.raises(AnalysisException):
+        incremental.stored_daily_demand(spark, f"{scratch}/state").collect()

@@ -147,3 +147,35 @@ def test_fit_scores_like_mllib_and_beats_mean(spark, scratch):
     chk = sums.join(scored, ["category", "order_date"]).agg(
         F.max(F.abs(F.col("s") - F.col("tree_pred")) / F.greatest(F.abs("tree_pred"), F.lit(1.0)))).first()[0]
     assert chk < 1e-6
+
+
+def test_patience_keeps_the_round_before_the_first_gap():
+    losses = [5.0, 4.0, *[4.5] * 30, 1.0]
+    assert trees.kept_round(losses, 30) == (2, True)
+    assert trees.kept_round(losses[:20], 30) == (2, False)
+    assert trees.kept_round([3.0, 2.0, 1.0], 2) == (3, False)
+
+
+def test_five_hundred_deep_trees_score(spark):
+    rng = np.random.default_rng(2)
+    rows = []
+    for tree in range(500):
+        for k in range(31):
+            inner = k < 15
+            rows.append((tree, k, f"f{k % 3}" if inner else None, float(rng.normal()) if inner else None, 2 * k + 1 if inner else None,
+                         2 * k + 2 if inner else None, float(rng.normal()), 1, 0.1))
+    x = [(k, *map(float, rng.normal(size=2)), None if k % 5 == 0 else 0.5) for k in range(50)]
+
+    def walk(values):
+        total = 0.0
+        for tree in range(500):
+            k = 0
+            while rows[tree * 31 + k][2]:
+                value = values[int(rows[tree * 31 + k][2][1])]
+                k = 2 * k + (1 if value is not None and value <= rows[tree * 31 + k][3] else 2)
+            total += 0.1 * rows[tree * 31 + k][6]
+        return total
+
+    df = spark.createDataFrame(x, "id int, f0 double, f1 double, f2 double")
+    got = {r["id"]: r["tree_pred"] for r in trees.score(df, spark.createDataFrame(rows, trees.NODE_SCHEMA)).collect()}
+    assert np.allclose([got[r[0]] for r in x], [walk(r[1:]) for r in x])
