@@ -24,8 +24,10 @@ from replenish.llm.suffix_sort import repeated_windows
 from replenish.llm.text_arrays import SpanHasher, chunks
 
 SIZE = 400
-#: Anchors with more different stretches than this are compared by counting digests of their windows.
+#: Anchors with more different stretches than this are compared by counting digests, so that no task holds them all.
 MANY = 200
+#: Neighbouring windows that share one digest there, as long as they are all repeated or all unique.
+BLOCK = 16
 BROADCAST_ROWS = 1_000_000
 PIECES = "array<struct<anchor: long, stretch: long, first: long, count: int>>"
 
@@ -80,6 +82,72 @@ def file_stretches(docs: DataFrame, size: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id long, pieces {PIECES}")
 
 
+def end_to_end(frames: Iterator[pd.DataFrame], rows: int = 2000) -> Iterator[tuple[pd.DataFrame, np.ndarray, SpanHasher]]:
+    """A few rows at a time, with the place of each row's bytes in all of theirs, and a hasher of these."""
+    for frame in frames:
+        for part in (frame[k : k + rows] for k in range(0, len(frame), rows)):
+            ends = np.cumsum(part["bytes"].str.len().to_numpy(dtype=np.int64))
+            yield part, np.concatenate([[0], ends]), SpanHasher(np.frombuffer(b"".join(part["bytes"]), np.uint8))
+
+
+def crowded_repeats(texts: DataFrame, size: int) -> DataFrame:
+    """stretch and range (from, to) of its windows that occur in another place of `texts` (anchor, stretch, bytes).
+
+    Equal windows have their anchor at the same place. Windows are taken in
+    blocks by that place. A block is unique if the bytes common to its windows
+    are, and repeated if all its bytes are. Only between these two, at the ends
+    of a repeated passage, is each window counted by itself.
+    """
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        length = size // 2
+        for part, begin, hasher in end_to_end(batches):
+            starts = np.arange(begin[-1] - length + 1)
+            owner = np.searchsorted(begin, starts, side="right") - 1
+            match = np.flatnonzero(hasher(starts, starts + length).view(np.int64) == part["anchor"].to_numpy()[owner])
+            row, first = np.unique(owner[match], return_index=True)
+            anchor = match[first] - begin[row]
+            last = np.diff(begin)[row] - size
+            low, high = (anchor - last) // BLOCK, anchor // BLOCK
+            count = high - low + 1
+            of = np.repeat(np.arange(len(row)), count)
+            block = low[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            late = anchor[of] - block * BLOCK
+            early = late - BLOCK + 1
+            base, start, end = begin[row[of]], np.maximum(early, 0), np.minimum(late, last[of])
+            yield pd.DataFrame({
+                "stretch": part["stretch"].to_numpy()[row[of]],
+                "core": hasher(base + late, base + early + size).view(np.int64),
+                "hull": hasher(base + start, base + end + size).view(np.int64),
+                "from": start,
+                "to": end + 1,
+            })
+
+    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for part, begin, hasher in end_to_end(batches):
+            count = (part["to"] - part["from"]).to_numpy()
+            of = np.repeat(np.arange(len(part)), count)
+            at = part["from"].to_numpy()[of] + np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+            value = hasher(begin[of] + at, begin[of] + at + size).view(np.int64)
+            yield pd.DataFrame({"stretch": part["stretch"].to_numpy()[of], "at": at, "digest": value})
+
+    blocks = texts.select("anchor", "stretch", "bytes").mapInPandas(cut, "stretch long, core long, hull long, from long, to long")
+    blocks = stored(blocks, "suffixes")
+    hulls = blocks.groupBy("core", "hull").agg(F.count("*").alias("uses"), F.min(F.struct("stretch", "from", "to")).alias("one"))
+    hulls = stored(hulls, "suffixes")
+    whole = blocks.join(broadcast_if_small(hulls.where("uses > 1").select("core", "hull"), BROADCAST_ROWS), ["core", "hull"])
+
+    mixed = hulls.groupBy("core").agg(F.count("*").alias("hulls")).where("hulls > 1").select("core")
+    edges = hulls.join(broadcast_if_small(stored(mixed, "suffixes"), BROADCAST_ROWS), "core").select("one.*")
+    edges = texts.select("stretch", "bytes").join(broadcast_if_small(stored(edges, "suffixes"), BROADCAST_ROWS), "stretch")
+    windows = stored(edges.mapInPandas(digest, "stretch long, at long, digest long"), "suffixes")
+    twice = windows.groupBy("digest").agg(F.count("*").alias("uses")).where("uses > 1").select("digest")
+    single = windows.join(broadcast_if_small(stored(twice, "suffixes"), BROADCAST_ROWS), "digest")
+    return whole.select("stretch", F.struct("from", "to").alias("range")).union(
+        single.select("stretch", F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to")).alias("range"))
+    )
+
+
 def partial_repeats(texts: DataFrame, size: int) -> DataFrame:
     """stretch and ranges (from, to) of its windows that occur in another place of `texts` (anchor, stretch, bytes, many)."""
 
@@ -99,18 +167,9 @@ def partial_repeats(texts: DataFrame, size: int) -> DataFrame:
         while part := list(islice(results, 5000)):
             yield pd.DataFrame(part, columns=["stretch", "ranges"])
 
-    def digest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for stretch, raw in zip(batch["stretch"], batch["bytes"]):
-                at = np.arange(len(raw) - size + 1)
-                yield pd.DataFrame({"stretch": stretch, "at": at, "digest": SpanHasher(np.frombuffer(raw, np.uint8))(at, at + size).view(np.int64)})
-
     schema = "stretch long, ranges array<struct<from: long, to: long>>"
     few = texts.where("NOT many").select("anchor", "stretch", "bytes").repartition("anchor").sortWithinPartitions("anchor").mapInPandas(in_frames, schema)
-    windows = texts.where("many").select("stretch", "bytes").mapInPandas(digest, "stretch long, at long, digest long")
-    twice = windows.groupBy("digest").count().where("count > 1").select("digest")
-    hits = windows.join(twice, "digest").select("stretch", F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to")).alias("range"))
-    return few.union(hits.groupBy("stretch").agg(F.collect_list("range").alias("ranges")))
+    return few.union(crowded_repeats(texts.where("many"), size).groupBy("stretch").agg(F.collect_list("range").alias("ranges")))
 
 
 def find_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:

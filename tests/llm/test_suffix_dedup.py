@@ -45,9 +45,10 @@ def test_suffix_array():
     assert repeated_windows([b"abcabc", b"xbca"], 3) == [[0, 1, 3], [1]]
 
 
-@pytest.mark.parametrize("many", [0, 200])
-def test_matches_brute_force(spark, monkeypatch, many):
+@pytest.mark.parametrize(("many", "block"), [(0, 4), (0, 16), (200, 16)])
+def test_matches_brute_force(spark, monkeypatch, many, block):
     monkeypatch.setattr(suffix_dedup, "MANY", many)
+    monkeypatch.setattr(suffix_dedup, "BLOCK", block)
     docs = spark.createDataFrame(rows(), "doc_id long, text string").selectExpr("*", "1 AS first", "2 AS anchor").repartition(4)
     got = {r["doc_id"]: (bytes(r["kept"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in suffix_dedup.remove_repeats(docs, SIZE).collect()}
     assert got == brute_force(rows())
