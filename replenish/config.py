@@ -3,6 +3,17 @@
 # Layout of the order timestamp in the raw export, e.g. "3/7/2016 9:05".
 ORDER_TS_LAYOUT = "M/d/yyyy H:mm"
 
+# Headers of the published CSV export.
+PUBLISHED_HEADERS = {
+    "order_item_id": "Order Item Id",
+    "order_ts": "order date (DateOrders)",
+    "category_name": "Category Name",
+    "quantity": "Order Item Quantity",
+    "sales": "Sales",
+    "discount_rate": "Order Item Discount Rate",
+    "late_delivery_risk": "Late_delivery_risk",
+}
+
 # The twelve model inputs, in the order the tree model sees them.
 MODEL_INPUTS = (
     "category_code",

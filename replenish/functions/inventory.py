@@ -38,10 +38,10 @@ def reorder_point(avg_daily_demand, lead_time_days, rounded_safety_stock) -> Col
 
 
 def economic_order_quantity(annual_demand, order_cost, holding_cost) -> Column:
-    """r1(sqrt(2 * D * S / H)); NULL unless the holding cost is positive."""
+    """r1(sqrt(2 * D * S / H)); NULL unless the holding cost is positive and the demand not negative."""
     h = _c(holding_cost)
     return F.when(
-        h > 0,
+        (h > 0) & (_c(annual_demand) >= 0),
         round_half_even(F.sqrt(F.lit(2.0) * _c(annual_demand) * _c(order_cost) / h)),
     )
 

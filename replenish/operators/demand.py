@@ -43,23 +43,6 @@ def drop_reason(raw_ts: str = "order_ts", parsed_ts: str = "order_ts_parsed",
     )
 
 
-def kept_order_lines(raw: DataFrame, layout: str = ORDER_TS_LAYOUT,
-                     extra: tuple[str, ...] = ()) -> DataFrame:
-    """Typed lines that count toward demand: each order item once, dated, categorised.
-
-    Only the typed columns (plus ``extra`` raw columns) are shuffled by the
-    de-duplication, so wide free-text columns of the export never leave the scan.
-    Copies of an order item are equal in every column, so whole-row
-    de-duplication (a hash aggregate, see ``distinct_order_items``) keeps one row
-    per item; the filters run first, on the scan side of the shuffle.
-    """
-    typed = typed_order_lines(raw, layout, extra)
-    return (
-        typed.where(F.col("order_ts").isNotNull() & F.col("category").isNotNull())
-        .distinct()
-    )
-
-
 def order_items(raw: DataFrame, layout: str = ORDER_TS_LAYOUT, extra: tuple[str, ...] = ()) -> DataFrame:
     """Typed lines, each order item once, undated and uncategorised ones included.
 
@@ -102,6 +85,17 @@ def daily_demand(lines: DataFrame) -> DataFrame:
     return grouped.where((F.col("__dated") > 0) & F.col("category").isNotNull()).drop("__dated")
 
 
+def daily_demand_by_product(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
+    """Quantity per product and day; lines without a category count too."""
+    items = raw.select(
+        "order_item_id", "product_id", parse_timestamp_ntz("order_ts", layout).alias("order_ts"), "quantity"
+    ).distinct()
+    grouped = items.groupBy("product_id", F.to_date("order_ts").alias("order_date")).agg(
+        F.sum("quantity").alias("quantity"), F.count("order_ts").alias("__dated")
+    )
+    return grouped.where(F.col("__dated") > 0).drop("__dated")
+
+
 def daily_demand_from_raw(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
     """Ingest rules and roll-up in one plan: each order item once, then the roll-up,
     which drops undated and uncategorised lines."""

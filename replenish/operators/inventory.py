@@ -7,7 +7,7 @@ any number of parameter sets or requests costs one pass over the data.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from replenish.config import (
@@ -162,3 +162,56 @@ def inventory_request_answers(requests: DataFrame, stats: DataFrame,
         "request_id", "category_name", "status", "lead_time_days", "service_level",
         "order_cost", "holding_cost", *cols,
     )
+
+
+def reorder_point_backtest(split: DataFrame, lead_time_days: int = DEFAULT_LEAD_TIME_DAYS,
+                           service_level: float = DEFAULT_SERVICE_LEVEL) -> DataFrame:
+    """How often a reorder point from the training days would have covered later demand.
+
+    ``split`` is daily demand with ``is_train`` and ``cutoff_date``. Every run of
+    ``lead_time_days`` calendar days after the cutoff, up to the last day with
+    orders, is one window; days without orders count as zero. Fewer than ten
+    training days or no window gives ``insufficient_history``.
+    """
+    plan = inventory_plan(demand_stats(split.where("is_train")), lead_time_days, service_level)
+    spans = split.groupBy("category").agg(F.max("cutoff_date").alias("cutoff"), F.max("order_date").alias("last"))
+    days = spans.where(F.col("last") > F.col("cutoff")).select(
+        "category", "cutoff", F.explode(F.sequence(F.date_add("cutoff", 1), F.col("last"))).alias("order_date")
+    )
+    held_out = split.where("NOT is_train").select("category", "order_date", "quantity")
+    run = Window.partitionBy("category").orderBy("order_date").rowsBetween(1 - lead_time_days, 0)
+    windows = days.join(held_out, ["category", "order_date"], "left").select(
+        "category", F.datediff("order_date", "cutoff").alias("day"), F.coalesce(F.sum("quantity").over(run), F.lit(0)).alias("total")
+    ).where(F.col("day") >= lead_time_days)
+    points = plan.select("category", "status", F.col("reorder_point").alias("point"))
+    counts = windows.join(points, "category").groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("total") <= F.col("point")).alias("covered")
+    )
+    n = F.coalesce("n", F.lit(0))
+    ok = (F.col("status") == OK) & (n > 0)
+    return points.join(counts, "category", "left").select(
+        "category",
+        F.when(ok, F.lit(OK)).otherwise(F.lit(INSUFFICIENT_HISTORY)).alias("status"),
+        F.lit(float(service_level)).alias("service_level"),
+        F.when(ok, F.col("point")).alias("reorder_point"),
+        n.alias("n_windows"),
+        F.when(ok, F.col("covered")).alias("covered_windows"),
+        F.when(ok, F.col("covered") / F.col("n")).alias("achieved_service_level"),
+    )
+
+
+def forecast_reorder_point(plan: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Reorder points from forecast demand beside those from the historical mean.
+
+    ``plan`` is an inventory plan and ``forecast`` (category, forecast_date,
+    seasonal_pred) covers its lead time, from the day after the last one with orders.
+    """
+    ahead = forecast.groupBy("category").agg(
+        F.date_sub(F.min("forecast_date"), 1).alias("last_date"), F.sum("seasonal_pred").alias("demand")
+    )
+    ok = F.col("status") == OK
+    return plan.join(ahead, "category").select(
+        "category", "status", "last_date", F.when(ok, F.col("demand")).alias("forecast_demand"), "safety_stock",
+        F.when(ok, round_half_even(F.col("demand") + F.col("safety_stock"))).alias("forecast_reorder_point"),
+        F.col("reorder_point").alias("historical_reorder_point"),
+    )

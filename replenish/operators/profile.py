@@ -10,34 +10,28 @@ from replenish.functions.dates import day_of_week, epoch_micros_as_utc, parse_ti
 from replenish.operators.ranking import dense_position, rank_desc, top_k
 
 
-def dataset_profile(raw: DataFrame, daily: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
-    """One row: sizes of the raw export, its parsed order-time range, categories, daily rows."""
-    parsed = raw.select(
-        "order_item_id",
-        "category_name",
-        parse_timestamp_ntz("order_ts", layout).alias("ts"),
-    )
-    sizes = parsed.agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count("ts").alias("dated_rows"),
-        F.min("ts").alias("first_order_ts"),
-        F.max("ts").alias("last_order_ts"),
-    )
-    items = parsed.select("order_item_id").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
-    cats = (
-        parsed.where(F.col("ts").isNotNull() & F.col("category_name").isNotNull())
-        .select("category_name").distinct().agg(F.count(F.lit(1)).alias("n")).scalar()
+def dataset_profile(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
+    """One row: sizes of the raw export, its parsed order-time range, categories, daily rows.
+
+    The export is read once: copies of an order item collapse first, then items
+    of a category and day, and the few rows left give every figure.
+    """
+    items = raw.select(
+        "order_item_id", F.col("category_name").alias("category"), parse_timestamp_ntz("order_ts", layout).alias("ts")
+    ).groupBy("order_item_id", "category", "ts").agg(F.count(F.lit(1)).alias("copies"))
+    days = items.groupBy("category", F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("items"), F.sum("copies").alias("copies"), F.min("ts").alias("first"), F.max("ts").alias("last")
     )
-    days = daily.agg(F.count(F.lit(1)).alias("n")).scalar()
-    return sizes.select(
-        "raw_rows",
+    dated = F.col("day").isNotNull()
+    return days.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"),
         F.lit(len(raw.columns)).cast("int").alias("raw_columns"),
-        items.cast("bigint").alias("distinct_order_items"),
-        "dated_rows",
-        "first_order_ts",
-        "last_order_ts",
-        cats.cast("bigint").alias("categories"),
-        days.cast("bigint").alias("daily_rows"),
+        F.coalesce(F.sum("items"), F.lit(0)).alias("distinct_order_items"),
+        F.coalesce(F.sum(F.when(dated, F.col("copies"))), F.lit(0)).alias("dated_rows"),
+        F.min("first").alias("first_order_ts"),
+        F.max("last").alias("last_order_ts"),
+        F.count_distinct(F.when(dated, F.col("category"))).alias("categories"),
+        F.count_if(dated & F.col("category").isNotNull()).alias("daily_rows"),
     )
 
 

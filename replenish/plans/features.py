@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.operators import evaluation, features, profile, splits
-from replenish.plans.ingest import daily_demand
+from replenish.plans.ingest import daily_demand, stored_daily_demand
 from replenish.plans.workspace import run_dir, write_parquet
 
 
@@ -39,8 +39,7 @@ def write_training_set(daily: DataFrame, out_dir: str) -> tuple[DataFrame, DataF
 
 
 def training_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _ = write_training_set(daily_demand(spark, data_dir), run_dir(spark, "training_set"))
-    return rows
+    return stored_training_set(spark, data_dir, "training_set")
 
 
 def stored_training_set(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
@@ -49,7 +48,8 @@ def stored_training_set(spark: SparkSession, data_dir: str, job: str) -> DataFra
     The split cutoff, for one, is a scalar subquery that runs as its own query;
     reading a stored table keeps it from recomputing the roll-up and features.
     """
-    return write_training_set(daily_demand(spark, data_dir), run_dir(spark, job))[0]
+    out = run_dir(spark, job)
+    return write_training_set(stored_daily_demand(spark, data_dir, out), out)[0]
 
 
 def latest_feature_row_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def stand_in_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     Daily demand feeds both sides, so it is written once and read back.
     """
     out = run_dir(spark, "stand_in_predictions")
-    daily = write_parquet(daily_demand(spark, data_dir), f"{out}/daily_demand")
+    daily = stored_daily_demand(spark, data_dir, out)
     rows, _ = write_training_set(daily, out)
     tree = (
         splits.split_global(rows).where(~F.col("is_train"))

@@ -17,7 +17,7 @@ from replenish.config import (
 from replenish.functions.rounding import round_half_even
 from replenish.models import attributions, seasonal, trees
 from replenish.operators import blend, evaluation, features, profile, splits
-from replenish.plans.ingest import daily_demand
+from replenish.plans.ingest import daily_demand, stored_daily_demand
 from replenish.plans.model_store import TreeRun, trained_tree_model
 from replenish.plans.workspace import read_table, run_dir, write_parquet
 
@@ -31,13 +31,13 @@ def tree_predictions(run: TreeRun) -> DataFrame:
     )
 
 
-def tree_backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def tree_backtest(spark: SparkSession, data_dir: str, lines: str = "order_lines") -> tuple[DataFrame, str]:
     """Fit (or reuse) the pooled model, score the held-out rows and write the reports.
 
     Writes the predictions, overall and per-category error metrics, the ten worst
     predictions and the monthly mean quantity per category of the training rows.
     """
-    run = trained_tree_model(spark, data_dir)
+    run = trained_tree_model(spark, data_dir, lines)
     out = run_dir(spark, "tree_backtest")
     preds = write_parquet(tree_predictions(run), f"{out}/predictions")
     write_parquet(evaluation.metrics_by_category(preds, "tree_pred"), f"{out}/metrics")
@@ -235,10 +235,10 @@ def feature_importance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ seasonal
 
 
-def seasonal_backtest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def seasonal_backtest(spark: SparkSession, data_dir: str, lines: str = "order_lines") -> tuple[DataFrame, str]:
     """Fit each series on its early 80%, forecast the rest; write coefficients, predictions, errors."""
     out = run_dir(spark, "seasonal_backtest")
-    split = splits.split_per_series(daily_demand(spark, data_dir))
+    split = splits.split_per_series(stored_daily_demand(spark, data_dir, out, lines))
     coef = write_parquet(seasonal.fit_seasonal(split.where(F.col("is_train"))), f"{out}/coefficients")
     test = split.where(~F.col("is_train")).select("category", "order_date", "quantity")
     preds = write_parquet(seasonal.predict_seasonal(coef, test), f"{out}/predictions")
@@ -262,9 +262,8 @@ def fit_seasonal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonal.fit_seasonal(split.where(F.col("is_train")))
 
 
-def seasonal_forecast_horizon_job(spark: SparkSession, data_dir: str, horizon: int = 28) -> DataFrame:
+def seasonal_forecast_horizon(daily: DataFrame, horizon: int = 28) -> DataFrame:
     """Fit each series on all its rows and forecast the ``horizon`` days after its last day."""
-    daily = daily_demand(spark, data_dir)
     coef = seasonal.fit_seasonal(daily)
     last = daily.groupBy("category").agg(F.max("order_date").alias("last_date"))
     dates = last.select(
@@ -277,6 +276,11 @@ def seasonal_forecast_horizon_job(spark: SparkSession, data_dir: str, horizon: i
     )
 
 
+def seasonal_forecast_horizon_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_dir(spark, "seasonal_forecast_horizon")
+    return seasonal_forecast_horizon(stored_daily_demand(spark, data_dir, out))
+
+
 def _doubles(values) -> F.Column:
     return F.array(*[F.lit(float(v)) for v in values])
 
@@ -310,10 +314,14 @@ def predict_seasonal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ blend
 
 
-def ensemble_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ensemble_backtest(spark: SparkSession, data_dir: str, lines: str = "order_lines") -> DataFrame:
     """Blend the two backtests per category; the full weight grid is written beside the result."""
-    tree_preds, _ = tree_backtest(spark, data_dir)
-    seasonal_preds, _ = seasonal_backtest(spark, data_dir)
+    tree_preds, _ = tree_backtest(spark, data_dir, lines)
+    seasonal_preds, _ = seasonal_backtest(spark, data_dir, lines)
     aligned = blend.align_predictions(tree_preds, seasonal_preds)
     grid = write_parquet(blend.blend_grid(aligned), f"{run_dir(spark, 'ensemble_backtest')}/grid")
     return blend.best_blend(aligned, grid, blend.categories_of(tree_preds, seasonal_preds))
+
+
+def ensemble_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ensemble_backtest(spark, data_dir)

@@ -14,18 +14,21 @@ from replenish.sources.order_lines import typed_order_lines
 from replenish.sources.stage_csv import read_stage_csv, write_stage_csv
 
 
-def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "order_lines")
+def raw_lines(spark: SparkSession, data_dir: str, lines: str = "order_lines") -> DataFrame:
+    """The raw export of a sales channel; ``lines`` names its table."""
+    return read_table(spark, data_dir, lines)
 
 
-def daily_demand(spark: SparkSession, data_dir: str, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
+def daily_demand(spark: SparkSession, data_dir: str, layout: str = ORDER_TS_LAYOUT,
+                 lines: str = "order_lines") -> DataFrame:
     """Daily demand as a lazy plan over the raw export."""
-    return demand.daily_demand_from_raw(raw_lines(spark, data_dir), layout)
+    return demand.daily_demand_from_raw(raw_lines(spark, data_dir, lines), layout)
 
 
-def kept_lines(spark: SparkSession, data_dir: str, layout: str = ORDER_TS_LAYOUT,
-               extra: tuple[str, ...] = ()) -> DataFrame:
-    return demand.kept_order_lines(raw_lines(spark, data_dir), layout, extra)
+def stored_daily_demand(spark: SparkSession, data_dir: str, out_dir: str,
+                        lines: str = "order_lines") -> DataFrame:
+    """Daily demand written once, for jobs that read it more than once."""
+    return write_parquet(daily_demand(spark, data_dir, lines=lines), f"{out_dir}/daily_demand")
 
 
 def read_order_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:

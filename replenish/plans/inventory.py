@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from replenish.operators import inventory
-from replenish.plans.ingest import daily_demand
+from replenish.config import DEFAULT_LEAD_TIME_DAYS
+from replenish.operators import demand, inventory, splits
+from replenish.plans.forecasting import seasonal_forecast_horizon
+from replenish.plans.ingest import daily_demand, raw_lines, stored_daily_demand
 from replenish.plans.workspace import read_table, run_dir, write_parquet
 
 
@@ -30,3 +32,22 @@ def inventory_request_answers_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def inventory_plan_grid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.inventory_plan_grid(inventory.demand_stats(daily_demand(spark, data_dir)))
+
+
+def product_inventory_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plan per product, whatever its name or category."""
+    daily = demand.daily_demand_by_product(raw_lines(spark, data_dir)).withColumnRenamed("product_id", "category")
+    return inventory.inventory_plan(inventory.demand_stats(daily)).withColumnRenamed("category", "product_id")
+
+
+def reorder_point_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service level that each category's reorder point would have reached on its held-out days."""
+    daily = stored_daily_demand(spark, data_dir, run_dir(spark, "reorder_point_backtest"))
+    return inventory.reorder_point_backtest(splits.split_per_series(daily))
+
+
+def forecast_reorder_point_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reorder points from the seasonal forecast of the coming lead time."""
+    daily = stored_daily_demand(spark, data_dir, run_dir(spark, "forecast_reorder_point"))
+    forecast = seasonal_forecast_horizon(daily, DEFAULT_LEAD_TIME_DAYS)
+    return inventory.forecast_reorder_point(inventory.inventory_plan(inventory.demand_stats(daily)), forecast)

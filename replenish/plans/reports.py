@@ -13,7 +13,7 @@ def order_items(spark: SparkSession, data_dir: str, extra: tuple[str, ...] = ())
 
 
 def dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.dataset_profile(raw_lines(spark, data_dir), daily_demand(spark, data_dir))
+    return profile.dataset_profile(raw_lines(spark, data_dir))
 
 
 def approx_dataset_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,6 +31,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 _SCHEMAS = {
     "order_lines": schemas.ORDER_LINES,
+    "wholesale_lines": schemas.WHOLESALE_LINES,
     "categories": schemas.CATEGORIES,
     "inventory_requests": schemas.INVENTORY_REQUESTS,
     "forecast_requests": schemas.FORECAST_REQUESTS,

@@ -48,6 +48,12 @@ ORDER_LINES = _s(
     ("ingest_ts", TimestampType()),
 )
 
+# The wholesale channel exports fewer columns.
+WHOLESALE_LINES = StructType([ORDER_LINES[name] for name in (
+    "order_item_id", "order_ts", "category_id", "category_name", "product_id", "quantity", "sales",
+    "discount_rate", "late_delivery_risk", "ingest_ts",
+)])
+
 CATEGORIES = _s(
     ("category_id", IntegerType()),
     ("category_name", StringType()),

@@ -19,6 +19,7 @@ def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
     Columns are found by their header, in any order, and further ones are
     ignored. ``headers`` maps column names to the headers of a file that has
     others; columns that it leaves out are NULL. A missing header is an error.
+    An empty cell is NULL.
     Without ``multi_line``, no value may hold a line break, and a large file is
     read by many tasks.
     """
@@ -37,7 +38,7 @@ def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
         if missing := sorted(set(headers.values()) - set(text.columns)):
             raise ValueError(f"{path} has no column {', '.join(missing)}")
         return text.select(*[
-            (F.col(f"`{headers[f.name]}`") if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.nullif(F.col(f"`{headers[f.name]}`"), F.lit("")) if f.name in headers else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schemas.ORDER_LINES.fields
         ])
     raise ValueError(f"unknown format {fmt!r}")

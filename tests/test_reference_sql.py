@@ -46,6 +46,8 @@ CASES = [
     (inventory.top_inventory_plan_job, "top_inventory_plan"),
     (inventory.inventory_request_answers_job, "inventory_request_answers"),
     (inventory.inventory_plan_grid_job, "inventory_plan_grid"),
+    (inventory.product_inventory_plan_job, "product_inventory_plan"),
+    (inventory.reorder_point_backtest_job, "reorder_point_backtest"),
     (forecasting.score_boosted_trees_job, "score_stand_in_trees"),
     (forecasting.tree_attributions_job, "stand_in_tree_attributions"),
     (forecasting.feature_importance_job, "stand_in_feature_importance"),
