@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from helpers import daily_rows, days
 from replenish.models import trees
 from replenish.operators import features, inventory, splits
-from replenish.plans import forecasting, serving
+from replenish.plans import forecasting, model_store, serving
 
 TREE = [
     (0, "lag_1", 20.0, 1, 2, 0.0, 10),
@@ -101,11 +101,16 @@ def test_reorder_point_covers_constant_demand(spark):
     assert row["historical_reorder_point"] == 28.0
 
 
-def test_wholesale_jobs(spark, data_root):
+def test_wholesale_jobs(spark, data_root, monkeypatch):
+    # A short fit is enough to check what is served.
+    few = trees.BoostingParams(max_trees=10, first_budget=10)
+    fit = lambda *args, params: trees.fit_boosted_trees(*args, params=few)
+    monkeypatch.setattr(model_store, "fit_boosted_trees", fit)
     folder = os.path.join(data_root, "sf0.001")
     week = serving.tree_forecast_horizon_job(spark, folder).collect()
     tomorrow = serving.served_blend_forecast_job(spark, folder).collect()
     assert len(week) == 7 * len(tomorrow) > 0
+    assert "ok" in {r["status"] for r in tomorrow}
     for r in tomorrow:
         numbers = (r["weight"], r["tree_pred"], r["seasonal_pred"], r["predicted_demand"])
         assert all((x is not None) == (r["status"] == "ok") for x in numbers)
