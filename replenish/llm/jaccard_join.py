@@ -76,11 +76,12 @@ def shingle_sets(docs: DataFrame, whole: bool) -> DataFrame:
 
 def _candidates(sets: DataFrame) -> DataFrame:
     """node of each set that shares enough of its lowest n-grams with other sets to link with any."""
-    low = sets.select("node", "n", F.explode("grams").alias("gram"))
+    low = sets.select("doc_id", "node", "n", F.explode("grams").alias("gram"))
     shared = low.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("gram")
     shared = stored(shared, "jaccard")
-    hits = low.join(broadcast_if_small(shared, BROADCAST_ROWS), "gram", "left_semi").groupBy("node", "n", "gram").agg(F.lit(1))
-    return hits.groupBy("node", "n").count().where(F.col("count") >= F.greatest(F.ceil(SURPLUS * F.col("n")), F.lit(1))).select("node")
+    # Counted by document, whose n-grams lie together, so that only the counts are shuffled.
+    hits = low.join(broadcast_if_small(shared, BROADCAST_ROWS), "gram", "left_semi").groupBy("doc_id", "node", "n").count()
+    return hits.where(F.col("count") >= F.greatest(F.ceil(SURPLUS * F.col("n")), F.lit(1))).select("node").distinct()
 
 
 def _ordered(sets: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = nodes.join(_candidates(sets.where("node is not null")), "node", "left_semi").select("doc_id")
     close = docs.join(broadcast_if_small(stored(chosen, "jaccard"), BROADCAST_ROWS), "doc_id", "left_semi")
-    groups = link_sets(stored(shingle_sets(close, whole=True), "jaccard").dropDuplicates(["node"]))
+    groups = link_sets(stored(shingle_sets(close, whole=True).dropDuplicates(["node"]), "jaccard"))
     found = sets.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
     return found.join(least, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
