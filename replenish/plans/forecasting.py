@@ -138,12 +138,9 @@ def point_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return point_forecast(daily_demand(spark, data_dir), run.kept_nodes(), run.codes)
 
 
-def forecast_request_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged request gets its category's point forecast; ``days`` is echoed only."""
-    run = trained_tree_model(spark, data_dir)
-    pf = point_forecast(daily_demand(spark, data_dir), run.kept_nodes(), run.codes)
-    req = read_table(spark, data_dir, "forecast_requests")
-    j = req.join(pf.withColumnRenamed("category", "category_name"), "category_name", "left")
+def forecast_request_answers(requests: DataFrame, forecasts: DataFrame) -> DataFrame:
+    """Each logged request with its category's point forecast; ``days`` is echoed only."""
+    j = requests.join(forecasts.withColumnRenamed("category", "category_name"), "category_name", "left")
     return j.select(
         "request_id", "category_name", "days",
         F.coalesce("status", F.lit(NOT_FOUND)).alias("status"),
@@ -151,6 +148,11 @@ def forecast_request_answers_job(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def forecast_request_answers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers the logged forecast requests from the latest model."""
+    return forecast_request_answers(read_table(spark, data_dir, "forecast_requests"), point_forecast_job(spark, data_dir))
+
+
 def next_day_forecast(daily: DataFrame, nodes: DataFrame, codes: DataFrame) -> DataFrame:
     """Per category, the forecast for the day after its last observed day.
 

@@ -64,12 +64,16 @@ def test_grid_and_top(spark):
     assert top[0]["rank"] == 1 and top[0]["total_quantity"] == 150
 
 
-def test_published_plan_rows_agree():
-    # Mean, sigma, annual demand and the plan figures of three published plan rows.
-    import math
-    published = [(73.3, 16.7, 26752, 72.9, 586.0, 1156.6), (13.6, 3.7, 4981, 16.3, 111.8, 499.1),
-                 (4.7, 3.1, 1700, 13.6, 46.2, 291.5)]
-    for mean, sd, annual, ss, rop, eoq in published:
-        assert abs(1.65 * sd * math.sqrt(7) - ss) <= 0.3
-        assert abs(annual / 365 * 7 + ss - rop) <= 0.1
-        assert abs(math.sqrt(2 * annual * 50 / 2) - eoq) <= 0.1
+@pytest.mark.parametrize("mean,sd,annual,stock,point,order", [
+    (73.3, 16.7, 26752, 72.9, 586.0, 1156.6), (13.6, 3.7, 4981, 16.3, 111.8, 499.1), (4.7, 3.1, 1700, 13.6, 46.2, 291.5),
+])
+def test_published_plan_rows_agree(spark, mean, sd, annual, stock, point, order):
+    # Published plan figures. The deviation is known to one decimal only, hence the first tolerance;
+    # the others allow one step of the last decimal, as the published annual demand is rounded.
+    stats = spark.createDataFrame([("A", "ok", 900, annual / 365, sd)],
+                                  "category string, status string, n_days long, mean_quantity double, std_quantity double")
+    plan = inventory.inventory_plan(stats).first()
+    assert (plan["avg_daily_demand"], plan["annual_demand_estimate"]) == (mean, annual)
+    assert abs(plan["safety_stock"] - stock) <= 0.3
+    assert abs(plan["reorder_point"] - plan["safety_stock"] - (point - stock)) <= 0.11
+    assert abs(plan["economic_order_quantity"] - order) <= 0.11

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import daily_rows, days
+from replenish import schemas
 from replenish.models import trees
 from replenish.operators import features, inventory, splits
 from replenish.plans import forecasting, model_store, serving
@@ -85,6 +86,27 @@ def test_point_forecast_statuses(spark):
     assert got["new"][:4] == ("unseen_category", None, 5.0, dt.date(2016, 2, 9))
 
 
+def test_forecast_requests(spark):
+    day = dt.date(2018, 1, 31)
+    forecasts = spark.createDataFrame(
+        [("A", "ok", 4.5, 7.0, day, day), ("New", "unseen_category", None, 2.0, day, day)],
+        "category string, status string, predicted_next_day_demand double, last_actual_demand double, last_date date, scored_date date",
+    )
+    asked = dt.datetime(2018, 2, 1)
+    requests = spark.createDataFrame(
+        [(1, asked, "A", 7), (2, asked, "A", None), (3, asked, "New", 1), (4, asked, "a", 1), (5, asked, None, 1)],
+        schemas.FORECAST_REQUESTS,
+    )
+    got = forecasting.forecast_request_answers(requests, forecasts).orderBy("request_id").collect()
+    assert [tuple(r) for r in got] == [
+        (1, "A", 7, "ok", 4.5, 7.0, day, day),
+        (2, "A", None, "ok", 4.5, 7.0, day, day),
+        (3, "New", 1, "unseen_category", None, 2.0, day, day),
+        (4, "a", 1, "not_found", None, None, None, None),
+        (5, None, 1, "not_found", None, None, None, None),
+    ]
+
+
 def test_reorder_point_covers_constant_demand(spark):
     rows = [("even", d, 4) for d in days(dt.date(2016, 1, 1), 50)] + [("short", d, 4) for d in days(dt.date(2016, 1, 1), 12)]
     rows += [("late", d, 4 if k < 41 else 9) for k, d in enumerate(days(dt.date(2016, 1, 1), 50))]
