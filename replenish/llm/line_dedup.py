@@ -2,19 +2,26 @@
 
 HyperLogLog sketches per line hash estimate on how many sites a line occurs, and
 in how many different documents. They merge by aggregation, so a line that every
-document has costs one row per task. Lines near a threshold are counted exactly
-before anything is removed.
+document has costs one row per task. The documents with a line that may be
+boilerplate are then compared, so that copies count once.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm.frames import broadcast_if_small, documents
+from replenish.llm.frames import broadcast_if_small, documents, stored
 
-#: Relative error of the sketches; values within a factor of two of a threshold are counted exactly.
+#: Relative error of the sketches; lines from half the threshold on are looked at closely.
 ERROR = 0.07
+#: Documents are compared by so many of their longest lines, and so many characters of these.
+LONGEST, COMPARED = 8, 1500
+#: Lines in up to so many documents are judged by all of them, others by one for each cell of a grid with sides of `CELLS`.
+ALL_DOCS, CELLS = 1024, 32
 #: So many boilerplate lines are looked up in a set inside the scan; with more, by a join.
 SET_SIZE = 50_000
 
@@ -29,35 +36,75 @@ def _hash_of(line: str) -> str:
 
 
 def line_uses(docs: DataFrame, site: str) -> DataFrame:
-    """line (hash), site and longest (hash of the document's longest line): a row for each document and line in it."""
-    hashes = F.expr(f"array_distinct(array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')})))")
-    longest = F.xxhash64(F.array_max(F.transform(_lines(F.col("text")), lambda x: F.struct(F.length(x), x.alias("line"))))["line"])
-    texts = docs.where("text is not null").select("text", F.col(site).alias("site"))
-    # The longest line is found before the rows multiply.
-    return texts.select("site", longest.alias("longest"), hashes.alias("lines")).select("site", "longest", F.explode("lines").alias("line"))
+    """line (hash), site, rest and kind: a row for each document with a site and each line in it.
+
+    `rest` has the document's longest lines (size, line, text) but for the line itself, and `kind` is a hash of them.
+    """
+    found = f"transform(split(text, '\\n'), x -> struct(length(trim(x)) AS size, {_hash_of('x')} AS line, left(trim(x), {COMPARED}) AS text))"
+    texts = docs.select("text", F.col(site).alias("site")).where("text is not null and site is not null")
+    texts = texts.select("site", F.expr(f"filter({found}, x -> x.line is not null)").alias("lines"))
+    # The longest lines are found before the rows multiply.
+    longest = F.slice(F.sort_array(F.array_distinct("lines"), asc=False), 1, LONGEST + 1)
+    uses = texts.select("site", longest.alias("longest"), F.array_distinct("lines.line").alias("lines")).select("site", "longest", F.explode("lines").alias("line"))
+    uses = uses.withColumn("rest", F.expr(f"slice(filter(longest, x -> x.line != line), 1, {LONGEST})"))
+    return uses.select("line", "site", "rest", F.xxhash64("rest.line").alias("kind"))
 
 
-def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8, min_variety: float = 0.6) -> DataFrame:
-    """line, the hashes of lines on `min_sites` or more sites and in documents that otherwise differ.
+def on_many_sites(found: Iterable[tuple[int, str, str]], min_sites: int) -> bool:
+    """Whether `min_sites` sites have a document each, no two of them copies, among `found` (kind, site, rest of the text).
 
-    They differ if their longest lines have at least `min_variety` times as many
-    values as there are documents with the line. Copies of one document on many
-    sites therefore don't make its lines boilerplate. A null site is no site.
+    Two documents are copies if they have more than half of their three-word sequences in common.
+    """
+    groups: list[tuple[set[tuple[str, ...]], set[str]]] = []
+    groups_on: dict[str, set[int]] = defaultdict(set)
+    holder: dict[str, int] = {}
+
+    def place(group: int, tried: set[str]) -> bool:
+        """Gives the group a site of its own, and moves others to their further sites for it."""
+        for site in groups[group][1] - tried:
+            tried.add(site)
+            if site not in holder or place(holder[site], tried):
+                holder[site] = group
+                return True
+        return False
+
+    for _, site, rest in sorted(found):
+        if len(groups_on[site]) >= min_sites:
+            continue  # Whatever the other sites take, this one has a group left.
+        words = rest.split()
+        grams = set(zip(["", "", *words], ["", *words], words))
+        same = (k for k, (other, _) in enumerate(groups) if grams == other or 2 * len(grams & other) > max(len(grams), len(other)))
+        group = next(same, len(groups))
+        if group == len(groups):
+            groups.append((grams, set()))
+        groups[group][1].add(site)
+        groups_on[site].add(group)
+        if group not in holder.values() and place(group, set()) and len(holder) >= min_sites:
+            return True
+    for group in set(range(len(groups))) - set(holder.values()):
+        place(group, set())
+    return len(holder) >= min_sites
+
+
+def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
+    """line, the hashes of lines on `min_sites` or more sites, counted over one document of each group of copies.
+
+    Copies of one document on many sites, with small changes or without, therefore
+    don't make its lines boilerplate, and don't keep lines that other documents
+    share. A null site is no site.
     """
     uses = line_uses(docs, site)
     spread = uses.groupBy("line").agg(
-        F.approx_count_distinct("site", ERROR).alias("sites"),
-        F.approx_count_distinct("longest", ERROR).alias("longest"),
-        F.count("*").alias("docs"),
-    )
-    possible = spread.where((F.col("sites") * 2 >= min_sites) & (F.col("longest") >= min_variety * 0.7 * F.col("docs")))
-    clear = (F.col("sites") >= 2 * min_sites) & (F.col("longest") >= min_variety * 1.3 * F.col("docs"))
-    near = possible.where(~clear).select("line")
-    exact = uses.join(broadcast_if_small(near, 1_000_000), "line", "left_semi").groupBy("line").agg(
-        F.count_distinct("site").alias("sites"), F.count_distinct("longest").alias("longest"), F.count("*").alias("docs")
+        F.approx_count_distinct("site", ERROR).alias("sites"), F.approx_count_distinct("kind", ERROR).alias("kinds"), F.count("*").alias("docs")
     )
-    enough = (F.col("sites") >= min_sites) & (F.col("longest") >= min_variety * F.col("docs"))
-    return possible.where(clear).select("line").unionByName(exact.where(enough).select("line"))
+    possible = spread.where((F.col("sites") * 2 >= min_sites) & (F.col("kinds") * 2 >= min_sites)).select("line", (F.col("docs") > ALL_DOCS).alias("many"))
+    near = uses.join(broadcast_if_small(stored(possible, "lines"), 1_000_000), "line")
+    # Of a line that very many documents have, one kind of document is taken for each cell of a grid of sites and kinds.
+    cell = [F.when(F.col("many"), F.pmod(F.xxhash64(c), F.lit(CELLS))).otherwise(F.xxhash64(c)).alias(f"{c}_cell") for c in ("site", "kind")]
+    rest = F.left(F.array_join("rest.text", "\n"), F.lit(COMPARED)).alias("rest")
+    picked = near.groupBy("line", *cell).agg(F.min(F.struct("kind", "site", rest)).alias("doc"))
+    enough = F.udf(lambda found: on_many_sites(found, min_sites), "boolean")
+    return picked.groupBy("line").agg(F.collect_list("doc").alias("found")).where(enough("found")).select("line")
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import pytest
@@ -40,5 +41,38 @@ def test_matches_exact_counts(spark, monkeypatch, set_size):
     assert {r["doc_id"]: r["text"] for r in out.collect()} == texts
 
 
+def prose(seed, n):
+    """Made-up text of `n` words."""
+    rng = random.Random(seed)
+    return " ".join(f"{rng.choice('bdfgklm')}{rng.choice('aeiou')}{rng.choice('nrst')}" for _ in range(n))
+
+
+def gone_from(spark, pages):
+    """The lines that are removed from pages (text, source)."""
+    docs = spark.createDataFrame([(k, text, site, None) for k, (text, site) in enumerate(pages)], SCHEMA)
+    out = {r["doc_id"]: r["text"].split("\n") for r in line_dedup.remove_boilerplate(docs).collect()}
+    return {line for k, (text, _) in enumerate(pages) for line in text.split("\n") if line not in out[k]}
+
+
+@pytest.mark.parametrize("all_docs", [0, 1024])
+def test_many_copies_do_not_keep_boilerplate(spark, monkeypatch, all_docs):
+    monkeypatch.setattr(line_dedup, "ALL_DOCS", all_docs)
+    copies = [(f"{prose('a', 30)}\n{prose('b', 20)}\nfooter", f"s{k % 20}") for k in range(500)]
+    # Each near copy has another word in its longest line.
+    near = [(f"{prose('c', 15)} new{k} {prose('d', 15)}\n{prose('e', 20)}\nfooter", f"s{k % 20}") for k in range(300)]
+    pages = [(f"{prose(k, 12)}\nfooter", f"s{k % 20}") for k in range(300)]
+    assert gone_from(spark, copies + near + pages) == {"footer"}
+    assert gone_from(spark, copies + near) == set()
+
+
+def test_sites_count_once_per_group_of_copies():
+    page = lambda k, site: (k, site, prose(k, 10))
+    # Eight pages on one site, one of them copied to seven others: two documents on two sites at most.
+    one_site = [page(k, "a") for k in range(8)] + [page(0, f"s{k}") for k in range(7)]
+    assert line_dedup.on_many_sites(one_site, 2) and not line_dedup.on_many_sites(one_site, 3)
+    # Three pages, each on the same three sites.
+    assert line_dedup.on_many_sites([page(k, site) for k in range(3) for site in "abc"], 3)
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
