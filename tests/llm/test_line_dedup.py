@@ -74,5 +74,11 @@ def test_sites_count_once_per_group_of_copies():
     assert line_dedup.on_many_sites([page(k, site) for k in range(3) for site in "abc"], 3)
 
 
+def test_long_boilerplate(spark):
+    notices = [prose(word, 60) for word in ("notice", "licence")]
+    assert gone_from(spark, [(f"{prose(k, 8)}\n{notices[0]}", f"s{k % 10}") for k in range(40)]) == {notices[0]}
+    assert gone_from(spark, [("\n".join([prose(k, 80), *notices]), f"s{k % 10}") for k in range(40)]) == set(notices)
+
+
 def test_empty_table(spark):
     assert line_dedup.remove_boilerplate(spark.createDataFrame([], SCHEMA)).count() == 0
