@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from replenish.llm.feistel import permute, permute_below
 from replenish.llm.frames import documents
 
+CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
 
@@ -38,14 +39,36 @@ def check_digit(digits: str) -> int:
     return -sum(d - 9 * (d > 9) for d in doubled) % 10
 
 
-def _card(found: re.Match, key: bytes) -> str | None:
-    text = found[0]
-    digits = re.sub(r"\D", "", text)
-    if not 13 <= len(digits) <= 19 or check_digit(digits[:-1]) != int(digits[-1]):
-        return None
-    body = _characters(digits[:-1], key)
+def card_spans(run: str) -> list[tuple[int, int]]:
+    """Where valid card numbers are in a run of digit groups, which may have other numbers beside them.
+
+    The usual groupings come first, then the whole run, then other groups of which all but the last have four digits or more.
+    """
+    groups = [m.span() for m in re.finditer("[0-9]+", run)]
+    found = []
+    for first in range(len(groups)):
+        sizes: list[int] = []
+        for last in range(first, len(groups)):
+            sizes.append(groups[last][1] - groups[last][0])
+            if sum(sizes) > 19:
+                break
+            usual, whole = len(sizes) == 1 or tuple(sizes) in CARD_GROUPS, len(sizes) == len(groups)
+            if sum(sizes) >= 13 and (usual or whole or min(sizes[:-1]) >= 4):
+                digits = re.sub("[^0-9]", "", run[groups[first][0] : groups[last][1]])
+                if check_digit(digits[:-1]) == int(digits[-1]):
+                    found.append((not usual, not whole, groups[first][0], groups[last][1]))
+    spans: list[tuple[int, int]] = []
+    for *_, start, end in sorted(found):
+        if all(end <= x or start >= y for x, y in spans):
+            spans.append((start, end))
+    return spans
+
+
+def _card(text: str, key: bytes) -> str:
+    """Keeps the grouping and a valid check digit."""
+    body = _characters(re.sub("[^0-9]", "", text)[:-1], key)
     new = iter(body + str(check_digit(body)))
-    return re.sub(r"\d", lambda _: next(new), text)
+    return re.sub("[0-9]", lambda _: next(new), text)
 
 
 def _address(found: re.Match, key: bytes) -> str | None:
@@ -99,7 +122,7 @@ def _secret(found: re.Match, key: bytes) -> str:
 
 
 #: What to look for: a text that holds none of the signs is not searched for the kind. The first kind wins where two overlap.
-KINDS: dict[str, tuple[str, str, Callable[[re.Match, bytes], str | None]]] = {
+KINDS: dict[str, tuple[str, str, Callable[..., str | None]]] = {
     "email": ("@", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     "secret": (
         "AKIA|ASIA|[=:]",
@@ -112,7 +135,7 @@ KINDS: dict[str, tuple[str, str, Callable[[re.Match, bytes], str | None]]] = {
         r"(?<![\w/.-])(?:[0-9]{4}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?!\w|[/.-][0-9])",
         _date,
     ),
-    "card": ("[0-9]", r"(?<![\w.+])[0-9](?:[ -]?[0-9]){12,18}(?!\w)", _card),
+    "card": ("[0-9]", r"(?<![\w+])(?<![0-9]\.)[0-9](?:[ -]?[0-9]){12,}(?!\w)", _card),
     "phone": (
         "[0-9]",
         r"(?<![\w.])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}|\+[0-9]{8,15})(?!\w)",
@@ -123,12 +146,23 @@ KINDS: dict[str, tuple[str, str, Callable[[re.Match, bytes], str | None]]] = {
 
 def pseudonymise_text(text: str, key: bytes) -> tuple[str, dict[str, int]]:
     """The text with every personal value replaced, and how many of each kind there were."""
-    found = []
-    for rank, (sign, pattern, replace) in enumerate(KINDS.values()):
-        if re.search(sign, text):
-            for match in re.finditer(pattern, text):
-                if (new := replace(match, key)) is not None:
-                    found.append((rank, match.start(), match.end(), new))
+    found: list[tuple[int, int, int, str]] = []
+    left = text
+    for rank, (kind, (sign, pattern, replace)) in enumerate(KINDS.items()):
+        if not re.search(sign, text):
+            continue
+        if kind in ("card", "phone"):
+            # Digits of other values are neither part of a number nor hide one beside them.
+            characters = list(text)
+            for _, start, end, _ in found:
+                characters[start:end] = "x" * (end - start)
+            left = "".join(characters)
+        for match in re.finditer(pattern, left):
+            if kind == "card":
+                at = match.start()
+                found += [(rank, at + start, at + end, _card(match[0][start:end], key)) for start, end in card_spans(match[0])]
+            elif (new := replace(match, key)) is not None:
+                found.append((rank, match.start(), match.end(), new))
     found.sort(key=lambda x: (x[1], x[0]))
     parts, counts, at = [], dict.fromkeys(KINDS, 0), 0
     for rank, start, end, new in found:

@@ -36,6 +36,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert (out[3]["text"], out[4]["text"], out[5]["text"]) == (None, "", "version 4.0, 1234567890123456, 2021-02-30")
 
 
+def test_cards_beside_other_digits():
+    # Made-up texts around a card number for tests.
+    card = "4111 1111 1111 1111"
+    alone = pseudonyms.pseudonymise_text(card, b"key")[0]
+    for text in ("{} 12/27", "{} 123", "room 7 {}", "room 123 {}", "no.{}", "{} {}", "{}-{}", "2020-02-29 {}", "{} 2020-02-29"):
+        new, counts = pseudonyms.pseudonymise_text(text.replace("{}", card), b"key")
+        assert counts["card"] == text.count("{}") and new.count(alone) == text.count("{}"), text
+        assert "2020-02-29" not in new
+        joined = pseudonyms.pseudonymise_text(text.replace("{}", card.replace(" ", "")), b"key")[0]
+        assert joined.count(alone.replace(" ", "")) == text.count("{}"), text
+    assert pseudonyms.pseudonymise_text("0.4111111111111111", b"key")[0] == "0.4111111111111111"
+
+
 def test_permutations_are_one_to_one():
     assert len({permute_below(k, 500, b"k") for k in range(500)}) == 500
     assert len({tuple(permute([a, b, c], [3, 5, 7], b"k")) for a in range(3) for b in range(5) for c in range(7)}) == 105
