@@ -102,11 +102,11 @@ def _date(found: re.Match, key: bytes) -> str | None:
 
 
 def _phone(found: re.Match, key: bytes) -> str | None:
-    """Keeps the country code; the rest is permuted."""
+    """Keeps the country code or the leading zero; the rest is permuted."""
     text = found[0]
     if not 8 <= sum(c.isdigit() for c in text) <= 15:
         return None
-    head = re.match(r"\+\d{1,3}(?=\D)|\+?", text)[0]
+    head = re.match(r"\+\d{1,3}(?=\D)|\+|\(?0|", text)[0]
     return head + _characters(text[len(head) :], key)
 
 
@@ -132,13 +132,16 @@ KINDS: dict[str, tuple[str, str, Callable[..., str | None]]] = {
     "address": ("[0-9]", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _address),
     "date": (
         "[0-9]",
-        r"(?<![\w/.-])(?:[0-9]{4}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?!\w|[/.-][0-9])",
+        r"(?<![\w/.-])(?:[0-9]{4}([/.-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([/.-])[0-9]{1,2}\2[0-9]{4})(?=T[0-9]{2}:?[0-9]{2}|(?!\w|[/.-][0-9]))",
         _date,
     ),
     "card": ("[0-9]", r"(?<![\w+])(?<![0-9]\.)[0-9](?:[ -]?[0-9]){12,}(?!\w)", _card),
     "phone": (
         "[0-9]",
-        r"(?<![\w.])(?:(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}|\+[0-9]{8,15})(?!\w)",
+        # In any grouping after a country code other than 1, then in the North American one, then after a leading zero.
+        r"(?<![\w.])(?:\+(?!1[ .(-])[0-9](?:[ .()/-]{0,3}[0-9]){7,14}"
+        r"|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}"
+        r"|\(?0[1-9][0-9]{0,4}(?:\)[ ]?|[ /-])[0-9]{2,}(?:[ -][0-9]{2,})*)(?!\w)",
         _phone,
     ),
 }

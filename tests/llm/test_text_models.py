@@ -49,6 +49,18 @@ def test_cards_beside_other_digits():
     assert pseudonyms.pseudonymise_text("0.4111111111111111", b"key")[0] == "0.4111111111111111"
 
 
+def test_phones_and_times_of_other_countries():
+    # Made-up numbers.
+    for phone in ("+49 30 1234567", "+44 20 7946 0958", "+33 6 12 34 56 78", "0171 2345678", "06 12 34 56 78", "(030) 1234567", "+1 (988) 555-2485", "+4930123456"):
+        new, counts = pseudonyms.pseudonymise_text(f"call {phone}, please", b"key")
+        assert counts["phone"] == 1 and phone not in new and len(new) == len(phone) + 13, phone
+        assert [c for c in new if not c.isdigit()] == [c for c in f"call {phone}, please" if not c.isdigit()]
+    day = pseudonyms.pseudonymise_text("1990-05-17", b"key")[0]
+    assert pseudonyms.pseudonymise_text("born 1990-05-17T08:30:00Z", b"key")[0] == f"born {day}T08:30:00Z"
+    for text in ("0.12345678", "1990-05-17th", "version 01-02"):
+        assert pseudonyms.pseudonymise_text(text, b"key")[0] == text
+
+
 def test_permutations_are_one_to_one():
     assert len({permute_below(k, 500, b"k") for k in range(500)}) == 500
     assert len({tuple(permute([a, b, c], [3, 5, 7], b"k")) for a in range(3) for b in range(5) for c in range(7)}) == 105
