@@ -47,7 +47,7 @@ def item_ngrams(items: DataFrame, window: int = WINDOW) -> DataFrame:
     return grams.select(
         "item_id", F.array_join("g", " ").alias("gram"), F.size("g").alias("gram_words"), longest["word"].alias("anchor"),
         F.array_position("g", longest["word"]).cast("int").alias("place"),
-    ).distinct()
+    ).distinct()
 
 
 def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -119,4 +119,4 @@ def contamination_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination(documents(spark, data_dir), documents(spark, data_dir, "benchmark")).select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), "contaminated",
-    )
+    )

@@ -58,7 +58,7 @@ def statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         kinds / np.sqrt(words), kinds / words, most / words, np.minimum(pairs / np.maximum(inner, 1), 1),
         share(LETTER_CASES[0]), share(LETTER_CASES[1]), share(DIGIT), share(MARK), share(MARK & ~USUAL_MARK),
         np.sqrt(share(BREAK)), marked / words,
-    ])
+    ])
 
 
 @dataclass
