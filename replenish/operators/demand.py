@@ -86,11 +86,16 @@ def daily_demand(lines: DataFrame) -> DataFrame:
 
 
 def daily_demand_by_product(raw: DataFrame, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
-    """Quantity per product and day; lines without a category count too."""
+    """Quantity per product and day; lines without a category name count too."""
+    return daily_demand_by(raw, "product_id", layout)
+
+
+def daily_demand_by(raw: DataFrame, key: str, layout: str = ORDER_TS_LAYOUT) -> DataFrame:
+    """Quantity per day and value of the raw column ``key``, from lines with a valid order time."""
     items = raw.select(
-        "order_item_id", "product_id", parse_timestamp_ntz("order_ts", layout).alias("order_ts"), "quantity"
+        "order_item_id", key, parse_timestamp_ntz("order_ts", layout).alias("order_ts"), "quantity"
     ).distinct()
-    grouped = items.groupBy("product_id", F.to_date("order_ts").alias("order_date")).agg(
+    grouped = items.groupBy(key, F.to_date("order_ts").alias("order_date")).agg(
         F.sum("quantity").alias("quantity"), F.count("order_ts").alias("__dated")
     )
     return grouped.where(F.col("__dated") > 0).drop("__dated")

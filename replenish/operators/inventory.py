@@ -136,18 +136,26 @@ def inventory_request_answers(requests: DataFrame, stats: DataFrame,
     carry measures. The per-category statistics are one row per category; the
     join strategy is left to the planner, which broadcasts them when small.
     """
-    r = requests.select(
+    s = stats.select(
+        F.col("category").alias("category_name"), "n_days", "mean_quantity", "std_quantity",
+    )
+    return answer_requests(requests.join(s, "category_name", "left"), min_rows=min_rows)
+
+
+def answer_requests(requests: DataFrame, *extra: str, min_rows: int = MIN_PLAN_DAYS) -> DataFrame:
+    """Answers for requests that carry their category's statistics (``n_days`` NULL: not found).
+
+    ``extra`` names columns that are kept, after those of the answer.
+    """
+    j = requests.select(
         "request_id",
         "category_name",
         F.coalesce("lead_time_days", F.lit(DEFAULT_LEAD_TIME_DAYS)).cast("int").alias("lead_time_days"),
         F.coalesce("service_level", F.lit(DEFAULT_SERVICE_LEVEL)).alias("service_level"),
         F.coalesce("order_cost", F.lit(DEFAULT_ORDER_COST)).alias("order_cost"),
         F.coalesce("holding_cost", F.lit(DEFAULT_HOLDING_COST)).alias("holding_cost"),
+        "n_days", "mean_quantity", "std_quantity", *extra,
     )
-    s = stats.select(
-        F.col("category").alias("category_name"), "n_days", "mean_quantity", "std_quantity",
-    )
-    j = r.join(s, "category_name", "left")
     status = (
         F.when(F.col("n_days").isNull(), F.lit(NOT_FOUND))
         .when((F.col("lead_time_days") < 0) | (F.col("order_cost") < 0), F.lit(INVALID_PARAMETERS))
@@ -160,7 +168,7 @@ def inventory_request_answers(requests: DataFrame, stats: DataFrame,
                         F.col("service_level"), F.col("order_cost"), F.col("holding_cost"), ok)
     return j.select(
         "request_id", "category_name", "status", "lead_time_days", "service_level",
-        "order_cost", "holding_cost", *cols,
+        "order_cost", "holding_cost", *cols, *extra,
     )
 
 
@@ -200,17 +208,18 @@ def reorder_point_backtest(split: DataFrame, lead_time_days: int = DEFAULT_LEAD_
     )
 
 
-def forecast_reorder_point(plan: DataFrame, forecast: DataFrame) -> DataFrame:
-    """Reorder points from forecast demand beside those from the historical mean.
+def forecast_reorder_point(daily: DataFrame, forecast: DataFrame) -> DataFrame:
+    """Reorder points from forecast demand beside those from the historical mean, for every category.
 
-    ``plan`` is an inventory plan and ``forecast`` (category, forecast_date,
-    seasonal_pred) covers its lead time, from the day after the last one with orders.
+    ``forecast`` (category, forecast_date, seasonal_pred) covers the plan's lead
+    time, from the day after the category's last one in ``daily``. Categories that
+    are too young for a plan, or for a forecast, give ``insufficient_history``.
     """
-    ahead = forecast.groupBy("category").agg(
-        F.date_sub(F.min("forecast_date"), 1).alias("last_date"), F.sum("seasonal_pred").alias("demand")
-    )
+    plan = inventory_plan(demand_stats(daily))
+    last = daily.groupBy("category").agg(F.max("order_date").alias("last_date"))
+    ahead = forecast.groupBy("category").agg(F.sum("seasonal_pred").alias("demand"))
     ok = F.col("status") == OK
-    return plan.join(ahead, "category").select(
+    return plan.join(last, "category").join(ahead, "category", "left").select(
         "category", "status", "last_date", F.when(ok, F.col("demand")).alias("forecast_demand"), "safety_stock",
         F.when(ok, round_half_even(F.col("demand") + F.col("safety_stock"))).alias("forecast_reorder_point"),
         F.col("reorder_point").alias("historical_reorder_point"),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from replenish.config import DEFAULT_LEAD_TIME_DAYS
-from replenish.operators import demand, inventory, splits
+from replenish.operators import as_known, demand, inventory, splits
 from replenish.plans.forecasting import seasonal_forecast_horizon
 from replenish.plans.ingest import daily_demand, raw_lines, stored_daily_demand
 from replenish.plans.workspace import read_table, run_dir, write_parquet
+from replenish.sources.order_lines import typed_order_lines
 
 
 def demand_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,4 +51,12 @@ def forecast_reorder_point_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reorder points from the seasonal forecast of the coming lead time."""
     daily = stored_daily_demand(spark, data_dir, run_dir(spark, "forecast_reorder_point"))
     forecast = seasonal_forecast_horizon(daily, DEFAULT_LEAD_TIME_DAYS)
-    return inventory.forecast_reorder_point(inventory.inventory_plan(inventory.demand_stats(daily)), forecast)
+    return inventory.forecast_reorder_point(daily, forecast)
+
+
+def requests_as_known_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged request answered from the lines that had arrived by then, beside today's reorder point."""
+    lines = typed_order_lines(raw_lines(spark, data_dir), extra=("ingest_ts",))
+    requests = read_table(spark, data_dir, "inventory_requests")
+    arrivals = write_parquet(as_known.arrivals(lines, requests), f"{run_dir(spark, 'requests_as_known')}/arrivals")
+    return as_known.requests_as_known(requests, arrivals)

@@ -48,6 +48,7 @@ CASES = [
     (inventory.inventory_plan_grid_job, "inventory_plan_grid"),
     (inventory.product_inventory_plan_job, "product_inventory_plan"),
     (inventory.reorder_point_backtest_job, "reorder_point_backtest"),
+    (inventory.requests_as_known_job, "requests_as_known"),
     (forecasting.score_boosted_trees_job, "score_stand_in_trees"),
     (forecasting.tree_attributions_job, "stand_in_tree_attributions"),
     (forecasting.feature_importance_job, "stand_in_feature_importance"),

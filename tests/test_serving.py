@@ -117,10 +117,17 @@ def test_reorder_point_covers_constant_demand(spark):
         "late": ("ok", 0.95, 28.0, 4, 0, 0.0),
         "short": ("insufficient_history", 0.95, None, 0, None, None),
     }
-    plan = inventory.inventory_plan(inventory.demand_stats(daily.where("category = 'even'")))
-    row = inventory.forecast_reorder_point(plan, forecasting.seasonal_forecast_horizon(daily, 7)).first()
-    assert row["last_date"] == dt.date(2016, 2, 19) and row["forecast_demand"] == pytest.approx(28, rel=0.01)
-    assert row["historical_reorder_point"] == 28.0
+
+
+def test_forecast_reorder_point_has_every_category(spark):
+    rows = [("even", d, 4) for d in days(dt.date(2016, 1, 1), 50)] + [("young", d, 4) for d in days(dt.date(2016, 1, 1), 9)]
+    daily = daily_rows(spark, rows + [("single", dt.date(2016, 3, 1), 4)])
+    found = inventory.forecast_reorder_point(daily, forecasting.seasonal_forecast_horizon(daily, 7))
+    got = {r["category"]: tuple(r)[1:] for r in found.collect()}
+    assert got.pop("young") == ("insufficient_history", dt.date(2016, 1, 9), None, None, None, None)
+    assert got.pop("single") == ("insufficient_history", dt.date(2016, 3, 1), None, None, None, None)
+    assert got.pop("even") == ("ok", dt.date(2016, 2, 19), pytest.approx(28, rel=0.01), 0.0, pytest.approx(28, rel=0.01), 28.0)
+    assert not got
 
 
 def test_wholesale_jobs(spark, data_root, monkeypatch):
