@@ -103,8 +103,8 @@ def test_discount_response(spark):
     ([1] * 9, (1, 5 / 9, 10 / 9)),
     ([0, -2, 0], (0, None, 19 / 3)),
     ([100], (1, 0.05, 0.0)),
-    # The order of the first day arrives on the ninth.
-    ([5] + [0] * 7 + [1], (1, 1.0, 2 / 9)),
+    # The order of the first day arrives on the ninth, whose sale brings the next one.
+    ([5] + [0] * 7 + [1], (2, 1.0, 2 / 9)),
 ])
 def test_replay_by_hand(demand, want):
     orders, fill, stock = policy_replay.replay(np.array(demand), reorder_point=2, lot=3, lead_time=7)
