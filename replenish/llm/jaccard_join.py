@@ -16,11 +16,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
 
 from replenish.llm.components import connected_components
 from replenish.llm.frames import broadcast_if_small, documents, stored
-from replenish.llm.text_arrays import LOWER, NOT_SPACE, SpanHasher, chunks, mix, shingles, word_spans
+from replenish.llm.text_arrays import LOWER, NOT_SPACE, chunks, mix, shingles, word_hashes, word_spans
 
 WORDS = 5
 #: Two documents link if 100 * intersection >= PERCENT * union.
@@ -35,6 +36,21 @@ def _needed(n: Column) -> Column:
     return F.ceil(n * PERCENT / 100)
 
 
+def _sets(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, docs_of: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Distinct n-grams of `n` texts from their word spans, the text of each, the sizes of the sets, and a hash of each set (null if empty)."""
+    values, of = shingles(word_hashes(LOWER[data], starts, ends), docs_of, n, WORDS)
+    order = np.lexsort((values, of))
+    values, of = values[order], of[order]
+    new = np.ones(len(values), dtype=bool)
+    new[1:] = (values[1:] != values[:-1]) | (of[1:] != of[:-1])
+    values, of = values[new], of[new]
+    sizes = np.bincount(of, minlength=n)
+    begin = np.cumsum(sizes) - sizes
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
+    node = mix(sums[begin + sizes] - sums[begin] + sizes.astype(np.uint64)).view(np.int64)
+    return values, of, sizes, pa.array(node, mask=sizes == 0)
+
+
 def shingle_sets(docs: DataFrame, whole: bool) -> DataFrame:
     """doc_id, n_shingles, node (a hash of the set; null if empty) and the set's hashes in ascending order.
 
@@ -48,50 +64,47 @@ def shingle_sets(docs: DataFrame, whole: bool) -> DataFrame:
             for rows, data, offsets in chunks(batch):
                 n = len(offsets) - 1
                 starts, ends, docs_of = word_spans(data, offsets, NOT_SPACE)
-                values, of = shingles(SpanHasher(LOWER[data])(starts, ends), docs_of, n, WORDS)
-                order = np.lexsort((values, of))
-                values, of = values[order], of[order]
-                new = np.ones(len(values), dtype=bool)
-                new[1:] = (values[1:] != values[:-1]) | (of[1:] != of[:-1])
-                values, of = values[new], of[new]
-                sizes = np.bincount(of, minlength=n)
+                values, of, sizes, node = _sets(data, starts, ends, docs_of, n)
                 begin = np.cumsum(sizes) - sizes
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values), dtype=np.uint64)])
-                node = mix(sums[begin + sizes] - sums[begin] + sizes.astype(np.uint64)).view(np.int64)
                 take = sizes
                 if not whole:
                     take = np.minimum(sizes, sizes - -(-sizes * PERCENT // 100) + np.maximum(np.ceil(SURPLUS * sizes), 1).astype(np.int64))
-                    fresh = np.array([not (k in seen or seen.add(k)) for k in node.tolist()], dtype=bool)
+                    fresh = np.array([not (k in seen or seen.add(k)) for k in node.to_pylist()], dtype=bool)
                     take = np.where(fresh, take, 0)
                 rank = np.arange(len(values)) - begin[of]
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.concatenate([[0], np.cumsum(take)]), pa.int32()), pa.array(values[rank < take[of]].view(np.int64))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(sizes), pa.array(node, mask=sizes == 0), lists], names=["doc_id", "n", "node", "grams"]
+                    [rows.column("doc_id"), pa.array(sizes), node, lists], names=["doc_id", "n", "node", "grams"]
                 )
 
     return docs.select("doc_id", "text").mapInArrow(measure, "doc_id long, n long, node long, grams array<long>")
 
 
+def _with_uses(grams: DataFrame) -> DataFrame:
+    """The rows of `grams` (node, gram and more) whose gram other nodes have too, and `sets`, the number of rows with it.
+
+    The rows are dealt by n-gram once; counting and joining both read them from there.
+    """
+    dealt = grams.repartition("gram")
+    uses = dealt.groupBy("gram").agg(F.count("*").alias("sets"), F.min("node").alias("a"), F.max("node").alias("b"))
+    return dealt.join(uses.where("a != b").select("gram", "sets").hint("shuffle_hash"), "gram")
+
+
 def _candidates(sets: DataFrame) -> DataFrame:
     """node of each set that shares enough of its lowest n-grams with other sets to link with any."""
-    low = sets.select("doc_id", "node", "n", F.explode("grams").alias("gram"))
-    shared = low.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("gram")
-    shared = stored(shared, "jaccard")
-    # Counted by document, whose n-grams lie together, so that only the counts are shuffled.
-    hits = low.join(broadcast_if_small(shared, BROADCAST_ROWS), "gram", "left_semi").groupBy("doc_id", "node", "n").count()
-    return hits.where(F.col("count") >= F.greatest(F.ceil(SURPLUS * F.col("n")), F.lit(1))).select("node").distinct()
+    low = sets.where(F.size("grams") > 0)
+    hits = _with_uses(low.select("node", F.explode("grams").alias("gram"))).groupBy("node").count()
+    # Tasks that met the same set each gave its n-grams.
+    nodes = low.groupBy("node", "n").agg(F.count("*").alias("copies"))
+    return nodes.join(hits, "node").where(F.col("count") >= F.col("copies") * F.greatest(F.ceil(SURPLUS * F.col("n")), F.lit(1))).select("node")
 
 
 def _ordered(sets: DataFrame) -> DataFrame:
-    """The n-grams that several sets have: node, n, gram, fragment of the global order, and place in the set's own order, from 0."""
-    grams = sets.select("node", "n", F.explode("grams").alias("gram"))
-    common = grams.groupBy("gram").agg(F.count("*").alias("sets")).where("sets > 1")
-    joined = grams.join(broadcast_if_small(stored(common, "jaccard"), BROADCAST_ROWS), "gram")
-    own = Window.partitionBy("node")
-    place = F.row_number().over(own.orderBy("sets", "gram")) - 1 + F.col("n") - F.count("*").over(own)
-    return joined.select("node", "n", "gram", F.floor(F.log2("sets")).cast("int").alias("fragment"), place.alias("place"))
+    """node, n, and the n-grams of each set that other sets have too, in the global order: rare ones first (sets, gram)."""
+    used = _with_uses(sets.select("node", "n", F.explode("grams").alias("gram")))
+    return used.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("sets", "gram"))).alias("grams"))
 
 
 def _may_link(n_a: Column, place_a: Column, n_b: Column, place_b: Column) -> Column:
@@ -112,10 +125,14 @@ def _linked(pairs: DataFrame, segments: DataFrame) -> DataFrame:
 def link_sets(sets: DataFrame) -> DataFrame:
     """node and component of every node of `sets` (node, n, grams) that links with another."""
     ordered = stored(_ordered(sets), "jaccard")
-    segments = stored(ordered.groupBy("node", "n", "fragment").agg(F.collect_list("gram").alias("grams")), "jaccard")
-    starts = ordered.where(F.col("place") <= F.col("n") - _needed(F.col("n"))).select("node", "n", "gram", "place")
-    weight = starts.groupBy("node").agg(F.count("*").alias("weight"))
-    starts = stored(starts.join(weight, "node"), "jaccard")
+    fragment = lambda g: F.floor(F.log2(g["sets"])).cast("int")
+    segments = ordered.select("node", "n", "grams", F.explode(F.array_distinct(F.transform("grams", fragment))).alias("fragment"))
+    segments = segments.withColumn("grams", F.transform(F.filter("grams", lambda g: fragment(g) == F.col("fragment")), lambda g: g["gram"]))
+    # N-grams that no other set has come first in a set's order, so the common ones start behind them.
+    alone = F.col("n") - F.size("grams")
+    weight = F.greatest(F.col("n") - _needed(F.col("n")) + 1 - alone, F.lit(0)).cast("int")
+    starts = ordered.select("node", "n", weight.alias("weight"), alone.alias("alone"), F.posexplode(F.slice("grams", F.lit(1), weight)).alias("at", "g"))
+    starts = stored(starts.select("node", "n", "weight", F.col("g.gram").alias("gram"), (F.col("at") + F.col("alone")).alias("place")), "jaccard")
 
     # First, each set is compared with one other for each n-gram: the set with the most common n-grams at its start.
     centre = starts.groupBy("gram").agg(F.max(F.struct("weight", "node", "n", "place")).alias("c"))
@@ -139,27 +156,65 @@ def link_sets(sets: DataFrame) -> DataFrame:
     return connected_components(links.union(_linked(rest.select("a", "b").distinct(), segments)))
 
 
+def _grouped(docs: DataFrame) -> DataFrame:
+    """doc_id, n, node, component and least, the least doc_id of the component, for every row of `docs`."""
+    sets = stored(shingle_sets(docs, whole=False), "jaccard")
+    # Rows without an id can't be picked by it, so all of them are looked at closely.
+    chosen = sets.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(_candidates(sets), "node", "left_semi").select("doc_id")
+    close = docs.join(broadcast_if_small(stored(chosen, "jaccard"), BROADCAST_ROWS), "doc_id", "left_semi")
+    whole = shingle_sets(close.select("doc_id", "text").union(docs.where("doc_id is null").select("doc_id", "text")), whole=True)
+    groups = link_sets(stored(whole.where("node is not null").dropDuplicates(["node"]), "jaccard"))
+    found = sets.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
+    return found.join(least, "component", "left").select("doc_id", "n", "node", "component", "least")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and component_id, the least doc_id that links lead to, for every row of `docs` (doc_id, text).
 
     Words are what ASCII white space separates, with A to Z in lower case. A
     shorter text is one n-gram; a text that is null or has no words links with
-    nothing. Sets are compared by 64-bit hashes of their n-grams.
+    nothing. Sets are compared by 64-bit hashes of their n-grams. Rows with the
+    same id are documents of their own, and so are rows without one, whose group
+    is named by the others in it, or null.
     """
-    sets = stored(shingle_sets(docs, whole=False), "jaccard")
-    nodes = sets.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = nodes.join(_candidates(sets.where("node is not null")), "node", "left_semi").select("doc_id")
-    close = docs.join(broadcast_if_small(stored(chosen, "jaccard"), BROADCAST_ROWS), "doc_id", "left_semi")
-    groups = link_sets(stored(shingle_sets(close, whole=True).dropDuplicates(["node"]), "jaccard"))
-    found = sets.select("doc_id", "n", "node").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = found.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("least"))
-    return found.join(least, "component", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+    return _grouped(docs).select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"))
+
+
+def _with_node(docs: DataFrame) -> DataFrame:
+    """The rows of `docs`, with all their columns, and the hash of their set in `_node`; null without words."""
+
+    def tag(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in chunks(batch):
+                starts, ends, docs_of = word_spans(data, offsets, NOT_SPACE)
+                node = _sets(data, starts, ends, docs_of, len(rows))[3]
+                yield pa.RecordBatch.from_arrays([*rows.columns, node], names=[*rows.schema.names, "_node"])
+
+    return docs.mapInArrow(tag, StructType([*docs.schema.fields, StructField("_node", LongType())]))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, with all their columns, but of each group only the one with the least doc_id."""
-    rest = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(broadcast_if_small(stored(rest, "jaccard"), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    """The rows of `docs`, with all their columns, but only one of each group: the one with the least doc_id.
+
+    Of repeated rows one stays, and a row without an id stays only where its group
+    has none with one. Rows without words are in no group, so all of them stay.
+    """
+    found = stored(_grouped(docs), "jaccard")
+    small = lambda ids: broadcast_if_small(stored(ids.distinct(), "jaccard"), BROADCAST_ROWS)
+    repeated = stored(found.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id"), "jaccard")
+    rest = small(found.where("doc_id != least").select("doc_id").union(repeated))
+    plain = docs.join(rest, "doc_id", "left_anti").where("doc_id is not null").select(docs.columns)
+    if repeated.isEmpty():
+        return plain
+    # Rows that their id doesn't tell apart are told by their sets.
+    odd = small(repeated.where("doc_id is not null"))
+    unsure = _with_node(docs.join(odd, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null")))
+    named = found.where("node is not null").groupBy(F.col("node").alias("_node")).agg(F.first("component").alias("_component"), F.first("least").alias("_least"))
+    told = unsure.join(named, "_node", "left").join(odd.select(F.col("doc_id").alias("_least"), F.lit(True).alias("_open")), "_least", "left")
+    place = F.row_number().over(Window.partitionBy("_component").orderBy(F.col("doc_id").asc_nulls_last(), "_node"))
+    first = told.where(F.col("_node").isNotNull() & (F.col("_least").isNull() | F.col("_open"))).withColumn("_place", place).where("_place = 1")
+    return plain.union(first.select(docs.columns)).union(told.where("_node is null").select(docs.columns))
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ whatever the length of a partition.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 CHUNK_BYTES = 2 << 20
+LONG_WORD = 128
 #: Odd, so that its powers can be inverted modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 #: Lower-cases A-Z and leaves every other byte as it is.
@@ -96,6 +98,15 @@ class SpanHasher:
         return mix(self.raw(starts, ends))
 
 
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each word. Long words get a digest of their bytes, as texts can be built whose sums modulo 2**64 agree."""
+    hashes = SpanHasher(data)(starts, ends)
+    for k in np.flatnonzero(ends - starts > LONG_WORD):
+        digest = hashlib.blake2b(data[starts[k] : ends[k]].tobytes(), digest_size=8).digest()
+        hashes[k] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def shingles(words: np.ndarray, docs: np.ndarray, n_docs: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and document number of each run of `size` words; a shorter document gives its whole sequence once.
 

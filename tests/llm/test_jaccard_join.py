@@ -57,6 +57,25 @@ def test_matches_brute_force(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted({c for _, c in want.values()})
 
 
+def test_repeated_rows_and_null_ids(spark):
+    long = "a b c d e f g h i j k l m n o p q r s t"
+    rows = [(1, long), (1, long), (None, long + " u"), (2, "one two"), (None, "alone here"), (None, "Alone  here"), (3, "x y"), (3, "other"), (4, None), (4, ""), (None, "")]
+    docs = spark.createDataFrame([(i, t, 7) for i, t in rows], "doc_id long, text string, _node long").withColumnRenamed("_node", "n")
+    got = sorted((str(r["doc_id"]), (r["text"] or "").lower().split()) for r in keep_one(docs).collect())
+    want = [(1, long), (2, "one two"), (None, "alone here"), (3, "x y"), (3, "other"), (4, ""), (4, ""), (None, "")]
+    assert got == sorted((str(i), t.split()) for i, t in want)
+    near = [(r["doc_id"], r["component_id"]) for r in near_duplicates(docs).collect()]
+    assert near.count((1, 1)) == 2 and (None, 1) in near and near.count((None, None)) == 3
+
+
+def test_texts_whose_sums_agree_stay_apart(spark):
+    # Two words of 2048 letters that a polynomial modulo 2**64 can't tell apart, whatever its base.
+    bits = [bin(k).count("1") % 2 for k in range(2048)]
+    one, other = ("".join("ab"[b ^ flip] for b in bits) for flip in (0, 1))
+    docs = spark.createDataFrame([(1, one), (2, other), (3, other)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 2}
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
