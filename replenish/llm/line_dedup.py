@@ -1,27 +1,30 @@
 """Line dedup: removes boilerplate, the lines that many sites share.
 
-HyperLogLog sketches per line hash estimate on how many sites a line occurs, and
-in how many different documents. They merge by aggregation, so a line that every
-document has costs one row per task. The documents with a line that may be
-boilerplate are then compared, so that copies count once.
+HyperLogLog sketches per line hash estimate on how many sites a line occurs. They
+merge by aggregation, so a line that every document has costs one row per task.
+Lines near the threshold or above it are then counted exactly, over one document
+of each group of copies, so that a document copied to many sites keeps its lines.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from replenish.llm.frames import broadcast_if_small, documents, stored
+from replenish.llm.text_arrays import NOT_SPACE, SpanHasher, chunks, shingles, word_spans
 
-#: Relative error of the sketches; lines from half the threshold on are looked at closely.
+#: Relative error of the sketches; lines from half the threshold on are counted exactly.
 ERROR = 0.07
-#: Documents are compared by so many of their longest lines, and so many characters of these.
-LONGEST, COMPARED = 8, 1500
-#: Lines in up to so many documents are judged by all of them, others by one for each cell of a grid with sides of `CELLS`.
-ALL_DOCS, CELLS = 1024, 32
+#: Documents are compared by so many of their three-word sequences, those with the lowest hashes in the whole text.
+SAMPLE = 48
+#: A line's documents are counted in parts of about so many, and the parts' results by so many at once.
+PART, MERGED = 1000, 10
 #: So many boilerplate lines are looked up in a set inside the scan; with more, by a join.
 SET_SIZE = 50_000
 
@@ -35,55 +38,83 @@ def _hash_of(line: str) -> str:
     return f"CASE WHEN trim({line}) != '' THEN xxhash64(trim({line})) END"
 
 
-def line_uses(docs: DataFrame, site: str) -> DataFrame:
-    """line (hash), site, rest and kind: a row for each document with a site and each line in it.
-
-    `rest` has the document's longest lines (size, line, text) but for the line itself, and `kind` is a hash of them.
-    """
-    found = f"transform(split(text, '\\n'), x -> struct(length(trim(x)) AS size, {_hash_of('x')} AS line, left(trim(x), {COMPARED}) AS text))"
-    texts = docs.select("text", F.col(site).alias("site")).where("text is not null and site is not null")
-    texts = texts.select("site", F.expr(f"filter({found}, x -> x.line is not null)").alias("lines"))
-    # The longest lines are found before the rows multiply.
-    longest = F.slice(F.sort_array(F.array_distinct("lines"), asc=False), 1, LONGEST + 1)
-    uses = texts.select("site", longest.alias("longest"), F.array_distinct("lines.line").alias("lines")).select("site", "longest", F.explode("lines").alias("line"))
-    uses = uses.withColumn("rest", F.expr(f"slice(filter(longest, x -> x.line != line), 1, {LONGEST})"))
-    return uses.select("line", "site", "rest", F.xxhash64("rest.line").alias("kind"))
+def sample_sequences(uses: DataFrame) -> DataFrame:
+    """`uses` (line, part, site, rest) with the sampled word sequences of the text `rest` in its place, as `sample`."""
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in chunks(batch, "rest"):
+                n = len(offsets) - 1
+                starts, ends, docs = word_spans(data, offsets, NOT_SPACE)
+                values, of = shingles(SpanHasher(data)(starts, ends), docs, n, 3)
+                order = np.lexsort((values, of))
+                values, of = values[order], of[order]
+                new = np.ones(len(values), dtype=bool)
+                new[1:] = (values[1:] != values[:-1]) | (of[1:] != of[:-1])
+                values, of = values[new], of[new]
+                begin = np.searchsorted(of, np.arange(n + 1))
+                kept = np.arange(len(of)) - begin[of] < SAMPLE
+                cuts = np.concatenate([[0], np.cumsum(np.minimum(np.diff(begin), SAMPLE))])
+                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[kept].view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("line", "part", "site")), lists], names=["line", "part", "site", "sample"])
+
+    return uses.select("line", "part", "site", "rest").mapInArrow(sample, "line long, part long, site string, sample array<long>")
+
+
+def are_copies(one: frozenset[int], other: frozenset[int]) -> bool:
+    """Whether two documents share more than half of their word sequences, by their samples."""
+    if one == other:
+        return True
+    if 3 * len(one & other) <= min(SAMPLE, len(one | other)):
+        return False
+    lowest = sorted(one | other, key=lambda x: x % (1 << 64))[:SAMPLE]
+    return 3 * sum(x in one and x in other for x in lowest) > len(lowest)
 
 
-def on_many_sites(found: Iterable[tuple[int, str, str]], min_sites: int) -> bool:
-    """Whether `min_sites` sites have a document each, no two of them copies, among `found` (kind, site, rest of the text).
+def spread(found: list[tuple[str, frozenset[int]]], min_sites: int) -> list[tuple[str, frozenset[int]]] | None:
+    """None if `min_sites` sites have a document each, no two of them copies, among `found` (site, sample).
 
-    Two documents are copies if they have more than half of their three-word sequences in common.
+    Otherwise the few documents that say all about `found` when it is joined with
+    others: a group of copies that is on `min_sites` sites already, or a site with
+    so many groups, can always be given a partner, so its further ones don't matter.
     """
-    groups: list[tuple[set[tuple[str, ...]], set[str]]] = []
-    groups_on: dict[str, set[int]] = defaultdict(set)
+    groups: list[frozenset[int]] = []
+    sites_of: list[list[str]] = []
+    groups_on: dict[str, int] = {}
+    known: dict[frozenset[int], int] = {}
     holder: dict[str, int] = {}
 
     def place(group: int, tried: set[str]) -> bool:
         """Gives the group a site of its own, and moves others to their further sites for it."""
-        for site in groups[group][1] - tried:
-            tried.add(site)
-            if site not in holder or place(holder[site], tried):
-                holder[site] = group
-                return True
+        for site in sites_of[group]:
+            if site not in tried:
+                tried.add(site)
+                if site not in holder or place(holder[site], tried):
+                    holder[site] = group
+                    return True
         return False
 
-    for _, site, rest in sorted(found):
-        if len(groups_on[site]) >= min_sites:
-            continue  # Whatever the other sites take, this one has a group left.
-        words = rest.split()
-        grams = set(zip(["", "", *words], ["", *words], words))
-        same = (k for k, (other, _) in enumerate(groups) if grams == other or 2 * len(grams & other) > max(len(grams), len(other)))
-        group = next(same, len(groups))
-        if group == len(groups):
-            groups.append((grams, set()))
-        groups[group][1].add(site)
-        groups_on[site].add(group)
-        if group not in holder.values() and place(group, set()) and len(holder) >= min_sites:
-            return True
+    for site, sample in found:
+        group = known.get(sample)
+        if group is None:
+            group = next((k for k, other in enumerate(groups) if are_copies(sample, other)), None)
+        if group is None:
+            if groups_on.get(site, 0) >= min_sites:
+                continue
+            group = len(groups)
+            groups.append(sample)
+            sites_of.append([])
+        known[sample] = group
+        if site not in sites_of[group] and len(sites_of[group]) < min_sites and groups_on.get(site, 0) < min_sites:
+            sites_of[group].append(site)
+            groups_on[site] = groups_on.get(site, 0) + 1
+            if group not in holder.values() and place(group, set()) and len(holder) >= min_sites:
+                return None
+    # Sites found later may have made room for a group that had none.
     for group in set(range(len(groups))) - set(holder.values()):
-        place(group, set())
-    return len(holder) >= min_sites
+        if place(group, set()) and len(holder) >= min_sites:
+            return None
+    return [(site, groups[group]) for group in range(len(groups)) for site in sites_of[group]]
 
 
 def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> DataFrame:
@@ -91,20 +122,36 @@ def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> Da
 
     Copies of one document on many sites, with small changes or without, therefore
     don't make its lines boilerplate, and don't keep lines that other documents
-    share. A null site is no site.
+    share. What two documents have besides the judged line decides whether they
+    are copies. A null site is no site.
     """
-    uses = line_uses(docs, site)
-    spread = uses.groupBy("line").agg(
+    texts = docs.select("text", F.col(site).cast("string").alias("site"), F.xxhash64("text").alias("kind")).where("text is not null and site is not null")
+    hashes = F.array_distinct(F.expr(f"array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')}))"))
+    sketched = texts.select("site", "kind", F.explode(hashes).alias("line")).groupBy("line").agg(
         F.approx_count_distinct("site", ERROR).alias("sites"), F.approx_count_distinct("kind", ERROR).alias("kinds"), F.count("*").alias("docs")
     )
-    possible = spread.where((F.col("sites") * 2 >= min_sites) & (F.col("kinds") * 2 >= min_sites)).select("line", (F.col("docs") > ALL_DOCS).alias("many"))
-    near = uses.join(broadcast_if_small(stored(possible, "lines"), 1_000_000), "line")
-    # Of a line that very many documents have, one kind of document is taken for each cell of a grid of sites and kinds.
-    cell = [F.when(F.col("many"), F.pmod(F.xxhash64(c), F.lit(CELLS))).otherwise(F.xxhash64(c)).alias(f"{c}_cell") for c in ("site", "kind")]
-    rest = F.left(F.array_join("rest.text", "\n"), F.lit(COMPARED)).alias("rest")
-    picked = near.groupBy("line", *cell).agg(F.min(F.struct("kind", "site", rest)).alias("doc"))
-    enough = F.udf(lambda found: on_many_sites(found, min_sites), "boolean")
-    return picked.groupBy("line").agg(F.collect_list("doc").alias("found")).where(enough("found")).select("line")
+    possible = stored(sketched.where((F.col("sites") * 2 >= min_sites) & (F.col("kinds") * 2 >= min_sites)).select("line", "docs"), "lines")
+    near = texts.select("site", "text", F.explode(hashes).alias("line")).join(broadcast_if_small(possible, 1_000_000), "line")
+    rest = F.expr(f"array_join(filter(split(text, '\\n'), x -> NOT coalesce({_hash_of('x')} = line, false)), '\\n')")
+    part = F.pmod(F.xxhash64("text", "site"), F.ceil(F.col("docs") / PART))
+    left = sample_sequences(near.select("line", part.alias("part"), "site", rest.alias("rest")))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        line, part = group["line"].iloc[0], group["part"].iloc[0]
+        found = None
+        if group["site"].notna().all():
+            rows = sorted({(tuple(x.tolist()), s) for s, x in zip(group["site"], group["sample"])})
+            found = spread([(s, frozenset(x)) for x, s in rows], min_sites)
+        rows = [(line, part, None, [])] if found is None else [(line, part, s, sorted(x)) for s, x in found]
+        return pd.DataFrame(rows, columns=["line", "part", "site", "sample"])
+
+    parts = -(-(possible.agg(F.max("docs")).first()[0] or 0) // PART)
+    while True:
+        # A row without a site says that the line is on enough of them.
+        left = stored(left.groupBy("line", "part").applyInPandas(count, "line long, part long, site string, sample array<long>"), "lines")
+        if parts <= 1:
+            return left.where("site is null").select("line").distinct()
+        left, parts = left.withColumn("part", F.floor(F.col("part") / MERGED)), -(-parts // MERGED)
 
 
 def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -112,19 +159,22 @@ def remove_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     Blank lines, null texts and texts without such a line stay as they are.
     """
+    columns = docs.columns
     few = [r["line"] for r in lines.limit(SET_SIZE + 1).collect()]
     if len(few) <= SET_SIZE:
         listed = f"coalesce({_hash_of('x')} IN ({', '.join(f'{h}L' for h in few)}), false)" if few else "false"
         kept = docs.withColumn("_kept", F.expr(f"filter(split(text, '\\n'), x -> NOT {listed})"))
     else:
-        hashed = docs.where("text is not null and doc_id is not null").select("doc_id", F.explode(F.expr(f"array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')}))")).alias("line"))
-        found = hashed.join(lines, "line").groupBy("doc_id").agg(F.collect_set("line").alias("_found"))
-        kept = docs.join(found, "doc_id", "left").withColumn(
+        # What goes follows from the text alone, so rows with the same id, or without one, are told apart by it.
+        docs = docs.withColumn("_text", F.xxhash64("text"))
+        hashed = docs.where("text is not null").select("_text", F.explode(F.expr(f"array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')}))")).alias("line"))
+        found = hashed.join(lines, "line").groupBy("_text").agg(F.collect_set("line").alias("_found"))
+        kept = docs.join(found, "_text", "left").withColumn(
             "_kept", F.expr(f"filter(split(text, '\\n'), x -> NOT coalesce(array_contains(_found, {_hash_of('x')}), false))")
         )
     before = F.size(_lines(F.col("text")))
     return kept.select(
-        *(F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in docs.columns),
+        *(F.when(F.col("text").isNotNull(), F.array_join("_kept", "\n")).alias("text") if c == "text" else F.col(f"`{c}`") for c in columns),
         F.when(F.col("text").isNull(), 0).otherwise(before - F.size("_kept")).alias("_n_removed"),
     )
 

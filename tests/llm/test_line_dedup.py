@@ -15,19 +15,41 @@ def rows():
         out.append((k, f"page {k} says something of its own\n footer \n\n" + ("rare" if k % 10 < 3 else "x" * k), f"s{k % 10}", None))
     out += [(100 + k, "a long page copied to every site without a change\nits second line\nfooter", f"s{k % 10}", "x") for k in range(30)]
     out += [(200, None, "s1", None), (201, "", None, None), (202, "footer", None, None), (203, "\n\n", "s2", None), (204, "rare", None, None)]
-    return out
+    return out + [(None, "without an id\nfooter", "s3", None), (1, "with the id of another\nfooter", "s4", None)]
 
 
-def expected(data, min_sites=8, variety=0.6):
-    sites, longest, docs = defaultdict(set), defaultdict(set), defaultdict(int)
+def sequences(text):
+    words = text.split()
+    return {tuple(words[k : k + 3]) for k in range(max(len(words) - 2, 1))} if words else set()
+
+
+def on_sites(found, min_sites):
+    """Whether `min_sites` sites have a document each, no two of them copies: every pair compared, every choice tried in turn."""
+    groups = []
+    for site, grams in found:
+        same = next((g for g in groups if g[0] == grams or 3 * len(g[0] & grams) > len(g[0] | grams)), None)
+        groups.append((grams, {site})) if same is None else same[1].add(site)
+    taken = {}
+
+    def place(k, tried):
+        for site in groups[k][1] - tried:
+            tried.add(site)
+            if site not in taken or place(taken[site], tried):
+                taken[site] = k
+                return True
+        return False
+
+    return sum(place(k, set()) for k in range(len(groups))) >= min_sites
+
+
+def expected(data, min_sites=8):
+    uses = defaultdict(list)
     for _, text, site, _ in data:
         lines = (text or "").split("\n")
-        for line in {x.strip(' ') for x in lines} - {""}:
-            sites[line].add(site)
-            longest[line].add(max(lines, key=lambda x: (len(x), x)))
-            docs[line] += 1
-    gone = {x for x in sites if len(sites[x] - {None}) >= min_sites and len(longest[x]) >= variety * docs[x]}
-    return gone, {k: None if t is None else "\n".join(x for x in t.split("\n") if x.strip(' ') not in gone) for k, t, _, _ in data}
+        for line in {x.strip(" ") for x in lines} - {""} if site else ():
+            uses[line].append((site, sequences("\n".join(x for x in lines if x.strip(" ") != line))))
+    gone = {line for line, found in uses.items() if on_sites(found, min_sites)}
+    return gone, [(k, None if t is None else "\n".join(x for x in t.split("\n") if x.strip(" ") not in gone)) for k, t, _, _ in data]
 
 
 @pytest.mark.parametrize("set_size", [0, 1000])
@@ -38,7 +60,7 @@ def test_matches_exact_counts(spark, monkeypatch, set_size):
     docs = spark.createDataFrame(rows(), SCHEMA)
     out = line_dedup.remove_boilerplate(docs)
     assert out.columns == docs.columns
-    assert {r["doc_id"]: r["text"] for r in out.collect()} == texts
+    assert sorted(((r["doc_id"], r["text"]) for r in out.collect()), key=str) == sorted(texts, key=str)
 
 
 def prose(seed, n):
@@ -54,9 +76,9 @@ def gone_from(spark, pages):
     return {line for k, (text, _) in enumerate(pages) for line in text.split("\n") if line not in out[k]}
 
 
-@pytest.mark.parametrize("all_docs", [0, 1024])
-def test_many_copies_do_not_keep_boilerplate(spark, monkeypatch, all_docs):
-    monkeypatch.setattr(line_dedup, "ALL_DOCS", all_docs)
+@pytest.mark.parametrize("part", [10, 1000])
+def test_many_copies_do_not_keep_boilerplate(spark, monkeypatch, part):
+    monkeypatch.setattr(line_dedup, "PART", part)
     copies = [(f"{prose('a', 30)}\n{prose('b', 20)}\nfooter", f"s{k % 20}") for k in range(500)]
     # Each near copy has another word in its longest line.
     near = [(f"{prose('c', 15)} new{k} {prose('d', 15)}\n{prose('e', 20)}\nfooter", f"s{k % 20}") for k in range(300)]
@@ -65,13 +87,33 @@ def test_many_copies_do_not_keep_boilerplate(spark, monkeypatch, all_docs):
     assert gone_from(spark, copies + near) == set()
 
 
+def test_one_site_with_most_documents_hides_no_other(spark):
+    most = [(f"{prose(k, 12)}\nfooter", "s0") for k in range(3000)]
+    others = [(f"{prose(-k, 12)}\nfooter", f"s{k}") for k in range(1, 8)]
+    assert gone_from(spark, most + others) == {"footer"}
+    assert gone_from(spark, most + others[1:]) == set()
+
+
 def test_sites_count_once_per_group_of_copies():
-    page = lambda k, site: (k, site, prose(k, 10))
+    page = lambda k, site: (site, frozenset(range(100 * k, 100 * k + 40)))
+    enough = lambda found, n: line_dedup.spread(found, n) is None
     # Eight pages on one site, one of them copied to seven others: two documents on two sites at most.
     one_site = [page(k, "a") for k in range(8)] + [page(0, f"s{k}") for k in range(7)]
-    assert line_dedup.on_many_sites(one_site, 2) and not line_dedup.on_many_sites(one_site, 3)
+    assert enough(one_site, 2) and not enough(one_site, 3)
     # Three pages, each on the same three sites.
-    assert line_dedup.on_many_sites([page(k, site) for k in range(3) for site in "abc"], 3)
+    assert enough([page(k, site) for k in range(3) for site in "abc"], 3)
+
+
+def test_parts_say_all_about_their_documents():
+    rng = random.Random(9)
+    for _ in range(300):
+        n_sites, n_pages = rng.choice([3, 9, 40]), rng.choice([3, 9, 40])
+        found = [(f"s{int(n_sites * rng.random() ** 3)}", frozenset([int(n_pages * rng.random() ** 3)])) for _ in range(rng.choice([10, 60, 200]))]
+        whole = line_dedup.spread(found, 5)
+        parts = [line_dedup.spread(found[k::4], 5) for k in range(4)]
+        merged = None if None in parts else line_dedup.spread([x for part in parts for x in part], 5)
+        assert (merged is None) == (whole is None)
+        assert whole is None or len(whole) <= 2 * 5 * 5
 
 
 def test_long_boilerplate(spark):
