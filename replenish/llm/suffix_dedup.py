@@ -228,5 +228,6 @@ def remove_repeats(docs: DataFrame, size: int = SIZE) -> DataFrame:
 
 
 def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of every document without passages of 400 bytes or more that occur twice, as a digest."""
-    return remove_repeats(documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """What is left of every document without passages of 400 bytes or more that occur twice, as text and as a digest of its bytes."""
+    left = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")  # A cut can part the bytes of a character.
+    return remove_repeats(documents(spark, data_dir)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), left)
