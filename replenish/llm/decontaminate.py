@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from replenish.llm.frames import broadcast_if_small, documents
+from replenish.llm.frames import broadcast_if_small, documents, stored
 
 WINDOW = 13
 #: ASCII characters that separate words: all but digits and letters.
@@ -100,7 +100,7 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW, least
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose doc_id is not that of a contaminated document."""
     bad = contamination(docs, items).where("contaminated and doc_id is not null").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(bad, BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(broadcast_if_small(stored(bad, "decontaminate"), BROADCAST_ROWS), "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_passages(docs: DataFrame, items: DataFrame) -> DataFrame:
