@@ -9,6 +9,7 @@ first: a card number must pass its check digit, a date must exist.
 from __future__ import annotations
 
 import datetime as dt
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
 
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from replenish.llm.feistel import permute, permute_below
 from replenish.llm.frames import documents
 
+#: Spark hides the values of settings with this word in its logs.
+KEY_SETTING = "spark.replenish.pseudonym.secret"
 CARD_GROUPS = {(4, 4, 4, 4), (4, 6, 5), (4, 6, 4)}
 FIRST_DAY, DAYS = dt.date(1900, 1, 1).toordinal(), 73049  # up to 2099-12-31
 
@@ -76,6 +79,50 @@ def _address(found: re.Match, key: bytes) -> str | None:
     return ".".join(map(str, permute(octets, [256] * 4, key))) if max(octets) < 256 else None
 
 
+def _long_address(found: re.Match, key: bytes) -> str | None:
+    """An IPv6 address; its groups keep their places and lengths."""
+    text = found[0]
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    where = [k for k, c in enumerate(text) if c != ":"]
+    if not where:
+        return None
+    out = list(text)
+    for k, digit in zip(where, permute([int(text[k], 16) for k in where], [16] * len(where), key)):
+        out[k] = f"{digit:X}" if text.isupper() else f"{digit:x}"
+    return "".join(out)
+
+
+def _account_check(country: str, account: str) -> int:
+    """The two check digits of a bank account number (IBAN)."""
+    return 98 - int("".join(str(int(c, 36)) for c in account + country + "00")) % 97
+
+
+def _account(found: re.Match, key: bytes) -> str | None:
+    """Keeps the country, the grouping and valid check digits."""
+    text = found[0]
+    plain = text.replace(" ", "")
+    if not 15 <= len(plain) <= 34 or _account_check(plain[:2], plain[4:]) != int(plain[2:4]):
+        return None
+    body = _characters(plain[4:], key)
+    new = iter(f"{plain[:2]}{_account_check(plain[:2], body):02}{body}")
+    return re.sub("[A-Z0-9]", lambda _: next(new), text)
+
+
+def _social_security(found: re.Match, key: bytes) -> str | None:
+    """A number of the form 123-45-6789; new ones are valid too."""
+    valid = lambda text: text[:3] not in ("000", "666") and text[0] != "9" and text[4:6] != "00" and text[7:] != "0000"
+    new = found[0]
+    if not valid(new):
+        return None
+    while True:
+        new = _characters(new, key)
+        if valid(new):
+            return new
+
+
 def _date(found: re.Match, key: bytes) -> str | None:
     """Keeps the order of the fields, their separator and their width.
 
@@ -125,10 +172,13 @@ def _secret(found: re.Match, key: bytes) -> str:
 KINDS: dict[str, tuple[str, str, Callable[..., str | None]]] = {
     "email": ("@", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}", _email),
     "secret": (
-        "AKIA|ASIA|[=:]",
-        r"(?P<lead>\b(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?P<value>[A-Za-z0-9_/+-]{8,})",
+        "AKIA|ASIA|[=:_-]",
+        r"(?P<lead>\b(?:AKIA|ASIA)(?=[A-Z0-9]{16}\b)|\b(?:gh[opusr]_|github_pat_|glpat-|xox[abprs]-|sk[-_](?:live_|test_|proj-)?)(?=[A-Za-z0-9_-]{16})|\b(?i:password|passwd|secret|token|api_?key)\s*[=:]\s*[\"']?)(?P<value>[A-Za-z0-9_/+-]{8,})",
         _secret,
     ),
+    "account": ("[A-Z]{2}[0-9]{2}", r"(?<!\w)[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)", _account),
+    "social_security": ("-", r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\w-])", _social_security),
+    "long_address": (":[0-9A-Fa-f:]*:", r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{0,4}(?![\w:])", _long_address),
     "address": ("[0-9]", r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?!\w|\.[0-9])", _address),
     "date": (
         "[0-9]",
@@ -140,7 +190,9 @@ KINDS: dict[str, tuple[str, str, Callable[..., str | None]]] = {
         "[0-9]",
         # In any grouping after a country code other than 1, then in the North American one, then after a leading zero.
         r"(?<![\w.])(?:\+(?!1[ .(-])[0-9](?:[ .()/-]{0,3}[0-9]){7,14}"
-        r"|(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3,4}[ .-]?[0-9]{3,4}"
+        r"|(?:\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{3}[ .-])|\([0-9]{2,4}\))[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
+        # Without a sign of being one, three groups are a phone number only if the last has four digits.
+        r"|[0-9]{3}[ .-][0-9]{3}[ .-]?[0-9]{4}"
         r"|\(?0[1-9][0-9]{0,4}(?:\)[ ]?|[ /-])[0-9]{2,}(?:[ -][0-9]{2,})*)(?!\w)",
         _phone,
     ),
@@ -196,6 +248,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 
 def pseudonymise_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replaces the personal values of every document, under a key that the session may set."""
-    key = spark.conf.get("spark.replenish.pseudonym.key", "replace this key before publishing")
+    """Replaces the personal values of every document, under the secret of the setting `KEY_SETTING`, which must be set."""
+    key = spark.conf.get(KEY_SETTING, None)
+    if not key:
+        raise ValueError(f"set {KEY_SETTING}: whoever knows the secret can reverse the pseudonyms")
     return pseudonymise(documents(spark, data_dir), key.encode())

@@ -2,6 +2,7 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from replenish.llm import chat_format, language, pseudonyms, quality
@@ -102,3 +103,25 @@ def test_quality_of_held_out_texts(spark):
     assert kept.columns == docs.columns and kept.where(F.col("doc_id") < 900).count() == sum(got[k] >= 0.5 for k in range(300, 400))
     unknown = quality.fit_quality(docs, docs.limit(0).select("doc_id", "quality"))
     assert {r["score"] for r in quality.score_quality(odd, unknown).collect()} == {0.5}
+
+
+def test_pseudonyms_of_more_kinds():
+    # Made-up values: none is a real account, token or address.
+    change = lambda text: pseudonyms.pseudonymise_text(text, b"key")
+    for kind, value in {
+        "social_security": "123-45-6789", "account": "DE89 3704 0044 0532 0130 00", "long_address": "2001:db8:85a3::8a2e:370:7334",
+        "secret": "ghp_16C7e42F292c6912E7710c838347Ae178B4a", "phone": "(555) 010-4477",
+    }.items():
+        new, counts = change(f"see {value}, thanks")
+        assert counts[kind] == sum(counts.values()) == 1, kind
+        assert value not in new and len(new) == len(f"see {value}, thanks")
+        assert change(value)[0] in new
+    assert pseudonyms._account_check("DE", change("DE89370400440532013000")[0][4:]) == int(change("DE89370400440532013000")[0][2:4])
+    assert change("key sk-abcdefghijklmnopqrstuvwx")[1]["secret"] == 1
+    for text in ("123.456.789", "123 456 789 euros", "at 12:30:45", "std::vector", "000-12-3456", "DE00ABCDEFGHIJKLMNOP", "sk-short"):
+        assert change(text)[0] == text
+
+
+def test_pseudonyms_need_a_secret(spark):
+    with pytest.raises(ValueError, match="secret"):
+        pseudonyms.pseudonymise_job(spark, "anywhere")
