@@ -38,27 +38,44 @@ def _hash_of(line: str) -> str:
     return f"CASE WHEN trim({line}) != '' THEN xxhash64(trim({line})) END"
 
 
-def sample_sequences(uses: DataFrame) -> DataFrame:
-    """`uses` (line, part, site, rest) with the sampled word sequences of the text `rest` in its place, as `sample`."""
+def sample_sequences(texts: DataFrame) -> DataFrame:
+    """line, site and sample for each of the lines `hits` of `texts` (site, text, lines, hits).
+
+    The sample has the lowest hashes of three-word sequences in the whole text but
+    for those that touch the line. `lines` has the hash of every line of the text,
+    in order. Rows that a task has given already are not repeated.
+    """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            for rows, data, offsets in chunks(batch, "rest"):
+            for rows, data, offsets in chunks(batch):
                 n = len(offsets) - 1
                 starts, ends, docs = word_spans(data, offsets, NOT_SPACE)
                 values, of = shingles(SpanHasher(data)(starts, ends), docs, n, 3)
-                order = np.lexsort((values, of))
-                values, of = values[order], of[order]
-                new = np.ones(len(values), dtype=bool)
-                new[1:] = (values[1:] != values[:-1]) | (of[1:] != of[:-1])
-                values, of = values[new], of[new]
-                begin = np.searchsorted(of, np.arange(n + 1))
-                kept = np.arange(len(of)) - begin[of] < SAMPLE
-                cuts = np.concatenate([[0], np.cumsum(np.minimum(np.diff(begin), SAMPLE))])
-                lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(values[kept].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("line", "part", "site")), lists], names=["line", "part", "site", "sample"])
-
-    return uses.select("line", "part", "site", "rest").mapInArrow(sample, "line long, part long, site string, sample array<long>")
+                first_word = np.concatenate([[0], np.cumsum(np.bincount(docs, minlength=n))])
+                begin = np.concatenate([[0], np.cumsum(np.bincount(of, minlength=n))])
+                breaks = np.concatenate([[0], np.cumsum(data == 10)])
+                line_of = breaks[starts] - breaks[offsets[:-1]][docs]
+                out: tuple[list, list, list] = ([], [], [])
+                for k, (site, lines, hits) in enumerate(zip(*(rows.column(c).to_pylist() for c in ("site", "lines", "hits")))):
+                    own = values[begin[k] : begin[k + 1]]
+                    order = np.argsort(own, kind="stable")
+                    words = np.array([x or 0 for x in lines], dtype=np.int64)[line_of[first_word[k] : first_word[k + 1]]]
+                    touched = [words[np.minimum(order + step, len(words) - 1)] for step in range(3)] if len(words) else [words] * 3
+                    for line in hits:
+                        left = own[order[(touched[0] != line) & (touched[1] != line) & (touched[2] != line)]]
+                        new = np.ones(len(left), dtype=bool)
+                        new[1:] = left[1:] != left[:-1]
+                        lowest = left[new][:SAMPLE].view(np.int64)
+                        if (key := hash((line, site, lowest.tobytes()))) not in seen:
+                            seen.add(key)
+                            for column, value in zip(out, (line, site, lowest)):
+                                column.append(value)
+                kinds = (pa.int64(), pa.string(), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(out, kinds)], names=["line", "site", "sample"])
+
+    return texts.select("site", "text", "lines", "hits").mapInArrow(sample, "line long, site string, sample array<long>")
 
 
 def are_copies(one: frozenset[int], other: frozenset[int]) -> bool:
@@ -125,16 +142,21 @@ def boilerplate(docs: DataFrame, site: str = "source", min_sites: int = 8) -> Da
     share. What two documents have besides the judged line decides whether they
     are copies. A null site is no site.
     """
-    texts = docs.select("text", F.col(site).cast("string").alias("site"), F.xxhash64("text").alias("kind")).where("text is not null and site is not null")
-    hashes = F.array_distinct(F.expr(f"array_compact(transform(split(text, '\\n'), x -> {_hash_of('x')}))"))
-    sketched = texts.select("site", "kind", F.explode(hashes).alias("line")).groupBy("line").agg(
+    hashes = F.expr(f"transform(split(text, '\\n'), x -> {_hash_of('x')})").alias("lines")
+    texts = docs.select("text", F.col(site).cast("string").alias("site"), F.xxhash64("text").alias("kind"), hashes).where("text is not null and site is not null")
+    each = F.explode(F.array_distinct(F.array_compact("lines"))).alias("line")
+    sketched = texts.select("site", "kind", each).groupBy("line").agg(
         F.approx_count_distinct("site", ERROR).alias("sites"), F.approx_count_distinct("kind", ERROR).alias("kinds"), F.count("*").alias("docs")
     )
     possible = stored(sketched.where((F.col("sites") * 2 >= min_sites) & (F.col("kinds") * 2 >= min_sites)).select("line", "docs"), "lines")
-    near = texts.select("site", "text", F.explode(hashes).alias("line")).join(broadcast_if_small(possible, 1_000_000), "line")
-    rest = F.expr(f"array_join(filter(split(text, '\\n'), x -> NOT coalesce({_hash_of('x')} = line, false)), '\\n')")
-    part = F.pmod(F.xxhash64("text", "site"), F.ceil(F.col("docs") / PART))
-    left = sample_sequences(near.select("line", part.alias("part"), "site", rest.alias("rest")))
+    few = [r["line"] for r in possible.select("line").limit(SET_SIZE + 1).collect()]
+    if len(few) <= SET_SIZE:
+        listed = f"x IN ({', '.join(f'{h}L' for h in few)})" if few else "false"
+        near = texts.withColumn("hits", F.expr(f"filter(array_distinct(array_compact(lines)), x -> {listed})")).where("size(hits) > 0")
+    else:
+        near = texts.select("site", "text", "lines", each).join(broadcast_if_small(possible.select("line"), 1_000_000), "line").withColumn("hits", F.array("line"))
+    part = F.pmod(F.xxhash64("sample", "site"), F.ceil(F.col("docs") / PART))
+    left = sample_sequences(near).join(broadcast_if_small(possible, 1_000_000), "line").withColumn("part", part)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         line, part = group["line"].iloc[0], group["part"].iloc[0]

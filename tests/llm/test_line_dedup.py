@@ -12,15 +12,17 @@ def rows():
     """Made-up pages: `footer` on every site, a copied page on every site, `rare` on few sites."""
     out = []
     for k in range(60):
-        out.append((k, f"page {k} says something of its own\n footer \n\n" + ("rare" if k % 10 < 3 else "x" * k), f"s{k % 10}", None))
+        out.append((k, f"page {k} says {prose(k, 6)}\n footer \n\n" + ("rare" if k % 10 < 3 else "x" * k), f"s{k % 10}", None))
     out += [(100 + k, "a long page copied to every site without a change\nits second line\nfooter", f"s{k % 10}", "x") for k in range(30)]
     out += [(200, None, "s1", None), (201, "", None, None), (202, "footer", None, None), (203, "\n\n", "s2", None), (204, "rare", None, None)]
     return out + [(None, "without an id\nfooter", "s3", None), (1, "with the id of another\nfooter", "s4", None)]
 
 
-def sequences(text):
-    words = text.split()
-    return {tuple(words[k : k + 3]) for k in range(max(len(words) - 2, 1))} if words else set()
+def sequences(lines, judged):
+    """Three-word sequences of a text that don't touch the judged line; all words, if they are fewer."""
+    words = [(word, line.strip(" ") == judged) for line in lines for word in line.split()]
+    runs = [words[k : k + 3] for k in range(max(len(words) - 2, 1))] if words else []
+    return {tuple(w for w, _ in run) for run in runs if not any(inside for _, inside in run)}
 
 
 def on_sites(found, min_sites):
@@ -47,7 +49,7 @@ def expected(data, min_sites=8):
     for _, text, site, _ in data:
         lines = (text or "").split("\n")
         for line in {x.strip(" ") for x in lines} - {""} if site else ():
-            uses[line].append((site, sequences("\n".join(x for x in lines if x.strip(" ") != line))))
+            uses[line].append((site, sequences(lines, line)))
     gone = {line for line, found in uses.items() if on_sites(found, min_sites)}
     return gone, [(k, None if t is None else "\n".join(x for x in t.split("\n") if x.strip(" ") not in gone)) for k, t, _, _ in data]
 
