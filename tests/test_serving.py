@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import daily_rows, days
 from replenish import schemas
-from replenish.models import trees
+from replenish.models import boosting, trees
 from replenish.operators import features, inventory, splits
 from replenish.plans import forecasting, model_store, serving
 
@@ -132,8 +132,8 @@ def test_forecast_reorder_point_has_every_category(spark):
 
 def test_wholesale_jobs(spark, data_root, monkeypatch):
     # A short fit is enough to check what is served.
-    few = trees.BoostingParams(max_trees=10, first_budget=10)
-    fit = lambda *args, params: trees.fit_boosted_trees(*args, params=few)
+    few = boosting.BoostingParams(max_trees=10)
+    fit = lambda *args, params: boosting.fit_boosted_trees(*args, params=few)
     monkeypatch.setattr(model_store, "fit_boosted_trees", fit)
     folder = os.path.join(data_root, "sf0.001")
     week = serving.tree_forecast_horizon_job(spark, folder).collect()

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from replenish.models import attributions, trees
+from replenish.models import attributions, boosting, trees
 
 FEATURES2 = ("x0", "x1")
 
@@ -110,13 +110,13 @@ def _planted(spark, n_days=400):
                                        "day_of_week double, is_weekend double, category_code double")
 
 
-def test_fit_scores_like_mllib_and_beats_mean(spark, scratch):
+def test_fit_stops_early_beats_the_mean_and_adds_up(spark, scratch):
     df = _planted(spark)
     feats = ("day_of_week", "is_weekend", "category_code")
     train = df.where(F.col("order_date") < dt.date(2015, 11, 1))
     valid = df.where(F.col("order_date") >= dt.date(2015, 11, 1))
-    params = trees.BoostingParams(max_trees=40, first_budget=20, patience=5)
-    fitted = trees.fit_boosted_trees(train, valid, scratch, feats, "quantity", params)
+    params = boosting.BoostingParams(max_trees=40, patience=5, store_every=7)
+    fitted = boosting.fit_boosted_trees(train, valid, scratch, feats, "quantity", params)
     curve = fitted.curve
     assert len(curve) in (40, fitted.best_round + 5)
     best = min(curve, key=lambda r: (r[2], r[0]))
@@ -129,13 +129,10 @@ def test_fit_scores_like_mllib_and_beats_mean(spark, scratch):
     err = scored.agg(F.sum(F.abs(F.col("quantity") - F.col("tree_pred"))).alias("m"),
                      F.sum(F.abs(F.col("quantity") - F.lit(mean))).alias("b")).first()
     assert err["m"] < err["b"]
-    # All fitted trees reproduce MLlib's own transform.
-    from pyspark.ml.regression import GBTRegressionModel
-    model = GBTRegressionModel.load(f"{scratch}/mllib")
-    vec = trees._assemble(valid, feats, "quantity")
-    ours = trees.score(valid, fitted.nodes).select("tree_pred").toPandas()["tree_pred"].to_numpy()
-    theirs = model.transform(vec).select("prediction").toPandas()["prediction"].to_numpy()
-    assert np.allclose(np.sort(ours), np.sort(theirs), rtol=1e-12, atol=1e-9)
+    # Each tree is fitted once, and the curve tells the loss of the scored trees.
+    assert fitted.nodes.agg(F.max("tree_id")).first()[0] == len(curve) - 1
+    loss = scored.agg(F.avg((F.col("quantity") - F.col("tree_pred")) ** 2)).first()[0] ** 0.5
+    assert loss == pytest.approx(best[2], rel=1e-9)
     # Saved node tables score identically after reloading.
     fitted.kept_nodes().write.mode("overwrite").parquet(f"{scratch}/saved")
     again = trees.score(valid, spark.read.parquet(f"{scratch}/saved"), "p2")
@@ -149,11 +146,37 @@ def test_fit_scores_like_mllib_and_beats_mean(spark, scratch):
     assert chk < 1e-6
 
 
+def test_every_tree_counts_at_the_learning_rate(spark, scratch):
+    """Worked by hand: the mean is 4, and the best split sets the missing input's 12 apart."""
+    train = spark.createDataFrame([(1.0, 0.0), (1.0, 0.0), (2.0, 4.0), (None, 12.0)], "x double, y double")
+    params = boosting.BoostingParams(max_trees=2, depth=1, learning_rate=0.5, row_sampling=1.0, column_sampling=1.0, leaf_penalty=0.0)
+    fitted = boosting.fit_boosted_trees(train, train.limit(0), scratch, ("x",), "y", params)
+    nodes = {(r["tree_id"], r["node_id"]): r for r in fitted.nodes.collect()}
+    assert nodes[-1, 0]["value"] == 4.0 and nodes[-1, 0]["tree_weight"] == 1.0
+    assert nodes[0, 0]["threshold"] == 2.0 and nodes[0, 0]["tree_weight"] == 0.5
+    assert (nodes[0, 1]["value"], nodes[0, 1]["count"]) == (pytest.approx(-8 / 3), 3)
+    assert (nodes[0, 2]["value"], nodes[0, 2]["count"]) == (pytest.approx(8.0), 1)
+    # After the first tree the residuals are -8/3, -8/3, 4/3 and 4, which part best in the middle.
+    assert nodes[1, 0]["threshold"] == 1.0 and nodes[1, 2]["value"] == pytest.approx(8 / 3) and fitted.best_round == 2
+    scored = {r["y"]: r["tree_pred"] for r in trees.score(train, fitted.kept_nodes()).collect()}
+    assert scored[12.0] == pytest.approx(4 + 4 + 4 / 3) and scored[0.0] == pytest.approx(4 - 4 / 3 - 4 / 3)
+
+
+def test_trees_do_not_depend_on_the_tasks(spark, scratch):
+    df, feats = _planted(spark, 60), ("day_of_week", "is_weekend", "category_code")
+    tables = []
+    for tasks in (1, 3):
+        params = boosting.BoostingParams(max_trees=3, row_sampling=1.0, partitions=tasks)
+        fitted = boosting.fit_boosted_trees(df, df.limit(0), f"{scratch}/{tasks}", feats, "quantity", params)
+        tables.append(sorted((r["tree_id"], r["node_id"], r["feature"] or "", r["threshold"] or 0.0, r["count"], round(r["value"], 6)) for r in fitted.nodes.collect()))
+    assert tables[0] == tables[1] and len(tables[0]) > 10
+
+
 def test_patience_keeps_the_round_before_the_first_gap():
     losses = [5.0, 4.0, *[4.5] * 30, 1.0]
-    assert trees.kept_round(losses, 30) == (2, True)
-    assert trees.kept_round(losses[:20], 30) == (2, False)
-    assert trees.kept_round([3.0, 2.0, 1.0], 2) == (3, False)
+    assert boosting.kept_round(losses, 30) == (2, True)
+    assert boosting.kept_round(losses[:20], 30) == (2, False)
+    assert boosting.kept_round([3.0, 2.0, 1.0], 2) == (3, False)
 
 
 def test_five_hundred_deep_trees_score(spark):
