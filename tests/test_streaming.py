@@ -1,4 +1,5 @@
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -85,6 +86,25 @@ def test_closed_days_divert_late_lines(spark, scratch):
     assert ("A", dt.date(2016, 3, 1)) in emitted
 
 
+def test_small_tables_of_a_batch_are_one_file(spark, scratch):
+    """Later batches read these files, so their number must not follow the shuffle partitions."""
+    raw = raw_rows(spark, [dict(category_name=f"c{k}", order_ts="3/1/2016 9:00") for k in range(40)])
+    raw.coalesce(1).write.parquet(f"{scratch}/landing")
+    stream = jobs.read_order_line_stream(spark, f"{scratch}/landing")
+    jobs.start_daily_demand_stream(stream, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    assert len(glob.glob(f"{scratch}/out/partials/batch_id=0/*.parquet")) == 1
+    assert jobs.current_daily_demand(spark, f"{scratch}/out").count() == 40
+
+
+def test_order_items_seen_are_kept_on_disk(spark, scratch):
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    _run(spark, scratch, plan_after_batch=True)
+    assert spark.conf.get(name) == before
+    with open(f"{scratch}/ckpt/offsets/0") as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+
+
 def test_plan_stream_matches_batch_plan(spark, scratch):
     raw, out = _run(spark, scratch, plan_after_batch=True)
     batch = inventory.inventory_plan(inventory.demand_stats(demand.daily_demand_from_raw(raw)))
