@@ -74,6 +74,15 @@ def test_repeated_delivery_counts_once(spark):
     assert (daily["quantity"], daily["sales"]) == (7, 7.0)
 
 
+def test_only_repeated_items_are_moved(spark):
+    """Made-up lines: items 5 and 9 come three times, and all others stay where they are read."""
+    ids = [*range(1, 201), 5, 9, 5, 9]
+    raw = raw_rows(spark, [dict(order_item_id=k, order_id=k) for k in ids]).coalesce(1)
+    got = [r["order_item_id"] for r in demand.distinct_order_items(raw).collect()]
+    assert sorted(got) == list(range(1, 201))
+    assert got[:198] == [k for k in range(1, 201) if k not in (5, 9)]
+
+
 def test_strict_parse_fails_quoting_the_value(spark):
     raw = raw_rows(spark, [dict(order_ts="1/1/2015 0:00"), dict(order_ts="2/30/2015 1:00")])
     with pytest.raises(Exception, match="2/30/2015 1:00"):
