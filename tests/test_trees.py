@@ -172,6 +172,16 @@ def test_trees_do_not_depend_on_the_tasks(spark, scratch):
     assert tables[0] == tables[1] and len(tables[0]) > 10
 
 
+def test_sums_have_a_place_for_each_range_only():
+    """They go to the driver for every level of every tree."""
+    bins = np.array([[0, 1, 1], [2, 0, 1]], np.uint8)
+    block = boosting.Block((0, 0), bins, np.array([1.0, 2.0, 4.0]), np.zeros(3, bool), np.zeros(3))
+    params = boosting.BoostingParams(row_sampling=1.0)
+    sums, counts = boosting._sums(block, [], boosting.Tree(4), 0, np.array([0, 1]), np.array([2, 3]), 0, params)
+    assert sums.tolist() == [21.0, 3.0, 0.0, 0.0, 1.0, 6.0, 2.0, 4.0, 1.0]
+    assert counts.tolist() == [1, 2, 1, 1, 1]
+
+
 def test_patience_keeps_the_round_before_the_first_gap():
     losses = [5.0, 4.0, *[4.5] * 30, 1.0]
     assert boosting.kept_round(losses, 30) == (2, True)
