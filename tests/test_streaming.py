@@ -105,6 +105,24 @@ def test_order_items_seen_are_kept_on_disk(spark, scratch):
         assert "RocksDBStateStoreProvider" in log.read()
 
 
+def test_state_has_few_partitions(spark, scratch):
+    """Every batch opens and writes each of them, however many partitions the session's shuffles have."""
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    _lines(spark).coalesce(1).write.parquet(f"{scratch}/landing")
+    try:
+        for shuffles, wanted in ((12, 5), (3, 3)):
+            spark.conf.set(name, shuffles)
+            stream = jobs.read_order_line_stream(spark, f"{scratch}/landing")
+            out, ckpt = f"{scratch}/out-{shuffles}", f"{scratch}/ckpt-{shuffles}"
+            jobs.start_daily_demand_stream(stream, out, ckpt, state_partitions=5).awaitTermination()
+            assert spark.conf.get(name) == str(shuffles)
+            assert len(glob.glob(f"{ckpt}/state/0/[0-9]*")) == wanted
+            assert jobs.current_daily_demand(spark, out).count() == 4
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_plan_stream_matches_batch_plan(spark, scratch):
     raw, out = _run(spark, scratch, plan_after_batch=True)
     batch = inventory.inventory_plan(inventory.demand_stats(demand.daily_demand_from_raw(raw)))
