@@ -1,9 +1,12 @@
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from replenish.llm import pieces, sentence_pieces
+from replenish.llm.text_arrays import chunks
 
 SMALL = [("<unk>", 0.0), *((f"<0x{k:02X}>", 0.0) for k in range(256)), ("▁", -5.0), ("a", -3.0), ("b", -3.5), ("ab", -4.0), ("▁a", -4.5), ("ba", -6.0), ("aba", -8.0), ("é", -4.0), ("▁▁", -1e9)]
 
@@ -50,3 +53,19 @@ def test_documents_round_trip(spark):
     assert all(r["decodes"] for r in encoded.collect())
     assert {r["doc_id"]: r["text"] for r in sentence_pieces.decode(encoded, vocabulary).collect()} == {k: t or "" for k, t in enumerate(texts)}
     assert sentence_pieces.encode(docs.limit(0), vocabulary).count() == 0
+
+
+def test_memory_follows_the_chunk_and_not_the_batch():
+    """Made-up texts, 4 MB in one batch."""
+    rng = random.Random(5)
+    words = ["".join(rng.choice("ab") for _ in range(rng.randint(1, 12))) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(2000)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    vocabulary = pieces.Vocabulary(SMALL)
+    tracemalloc.start()
+    try:
+        for _, data, offsets in chunks(batch):
+            vocabulary.segment(data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 80e6
+    finally:
+        tracemalloc.stop()
