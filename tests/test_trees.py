@@ -172,6 +172,16 @@ def test_trees_do_not_depend_on_the_tasks(spark, scratch):
     assert tables[0] == tables[1] and len(tables[0]) > 10
 
 
+def test_sums_are_packed_without_loss():
+    counts = np.array([0, 300, 0, 0, 2, 0], np.int32)
+    sums = np.array([9.0, 1.0, 0.0, 0.0, 0.0, 0.1, 0.0, 0.0, -7.5, 0.0])
+    packed = boosting._packed(sums, counts)
+    assert [x.nbytes for x in packed] == [6 * 8, 6 * 2]  # Two places of six have rows; their counts need two bytes.
+    assert [x.tolist() for x in boosting._unpacked(*packed)] == [sums.tolist(), counts.tolist()]
+    twice = [x + x for x in boosting._unpacked(*boosting._packed(sums[:5], np.array([200])))]
+    assert twice[1].tolist() == [400]
+
+
 def test_sums_have_a_place_for_each_range_only():
     """They go to the driver for every level of every tree."""
     bins = np.array([[0, 1, 1], [2, 0, 1]], np.uint8)
